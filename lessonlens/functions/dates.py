@@ -103,4 +103,4 @@ def parse_bound_column(text: Column | str) -> Column:
         F.lpad(parts.getItem(1), 2, "0"),
         F.lpad(parts.getItem(2), 2, "0"),
     )
-    return F.when(well_formed, F.try_to_date(padded, F.lit("yyyy-MM-dd")))
+    return F.when(well_formed, F.try_to_date(padded, "yyyy-MM-dd"))
