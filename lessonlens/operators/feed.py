@@ -55,3 +55,45 @@ def values_differ(left: str, right: str) -> Column:
     for c in RECORD_VALUES:
         cond = cond | ~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
     return cond
+
+
+def with_event_time(feed: DataFrame) -> DataFrame:
+    """Add ``event_time`` (00:00 UTC of the completion day) and ``arrival_day`` (UTC)."""
+    from lessonlens.functions.dates import midnight_utc
+
+    return feed.withColumn("event_time", midnight_utc("completion_date")).withColumn(
+        "arrival_day", utc_date("arrived_at")
+    )
+
+
+def replay_watermarks(feed: DataFrame, delay_days: int) -> DataFrame:
+    """Watermark of each arrival-day batch when the feed is replayed one UTC day per batch.
+
+    The watermark of a batch is the largest event time over all rows of
+    earlier batches minus the delay; the first batch has none. The running
+    maximum runs over one row per arrival day (a calendar-sized table).
+    """
+    from pyspark.sql import Window
+
+    per_day = (
+        with_event_time(feed)
+        .groupBy("arrival_day")
+        .agg(F.max("event_time").alias("max_event"))
+    )
+    earlier = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+    return per_day.select(
+        "arrival_day",
+        (F.max("max_event").over(earlier) - F.expr(f"INTERVAL {int(delay_days)} DAYS")).alias("watermark"),
+    )
+
+
+def replay_lateness(feed: DataFrame, delay_days: int) -> DataFrame:
+    """Feed rows with their batch's ``watermark`` and a ``late`` flag (batch form of the replay).
+
+    A row is late when its event time is at or before its batch's watermark;
+    rows without a completion day are never late.
+    """
+    marks = replay_watermarks(feed, delay_days)
+    rows = with_event_time(feed).join(F.broadcast(marks), "arrival_day", "left")
+    late = F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
+    return rows.withColumn("late", late)

@@ -140,3 +140,50 @@ def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         F.col("q")[1].alias("p95_hours"),
         F.col("q")[2].alias("p99_hours"),
     )
+
+
+def feed_name_day_counts(rows: DataFrame, learners: DataFrame) -> DataFrame:
+    """Report counts over feed rows: distinct (learner, lesson, day) of active learners per name and day."""
+    from lessonlens.operators import counting, filters
+
+    usable = rows.where(F.col("user_id").isNotNull() & F.col("completion_date").isNotNull())
+    keys = usable.select("user_id", "lesson_id", "completion_date").distinct()
+    named = keys.join(filters.active_learners(learners), "user_id")
+    return counting.name_day_counts(named)
+
+
+def streamed_vs_complete(feed: DataFrame, learners: DataFrame, delay_days: int = 2) -> DataFrame:
+    """Per day where the streamed counts fall short of the complete ones.
+
+    ``rows_missing``: report rows absent from the streamed result;
+    ``rows_lower``: rows present with a smaller count; ``late_rows``: feed rows
+    of that completion day dropped as late. The lateness flags come from the
+    same per-arrival-day rule as the streaming job, computed in batch.
+    """
+    flagged = feed_ops.replay_lateness(feed, delay_days).persist()
+    streamed = feed_name_day_counts(flagged.where(~F.col("late")), learners).alias("s")
+    complete = feed_name_day_counts(flagged, learners).alias("c")
+    cond = F.col("s.user_name").eqNullSafe(F.col("c.user_name")) & (
+        F.col("s.completion_date") == F.col("c.completion_date")
+    )
+    diff = complete.join(streamed, cond, "left").select(
+        F.col("c.completion_date").alias("completion_date"),
+        F.col("s.lessons").isNull().alias("missing"),
+        (F.col("s.lessons") < F.col("c.lessons")).alias("lower"),
+    )
+    per_day = diff.groupBy("completion_date").agg(
+        F.count(F.when(F.col("missing"), 1)).alias("rows_missing"),
+        F.count(F.when(F.col("lower"), 1)).alias("rows_lower"),
+    ).where((F.col("rows_missing") + F.col("rows_lower")) > 0)
+    late = flagged.where(F.col("late")).groupBy("completion_date").agg(F.count(F.lit(1)).alias("late_rows"))
+    return per_day.join(late, "completion_date", "left").select(
+        F.date_format("completion_date", "yyyy-MM-dd").alias("Date"),
+        "rows_missing",
+        "rows_lower",
+        F.coalesce("late_rows", F.lit(0)).alias("late_rows"),
+    )
+
+
+def stream_repair_days(spark: SparkSession, data_dir: str, delay_days: int = 2) -> DataFrame:
+    """Days whose streamed counts fell short because rows came too late."""
+    return streamed_vs_complete(sources.read_feed(spark, data_dir), sources.read_learners(spark, data_dir), delay_days)
