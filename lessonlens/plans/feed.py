@@ -187,3 +187,48 @@ def streamed_vs_complete(feed: DataFrame, learners: DataFrame, delay_days: int =
 def stream_repair_days(spark: SparkSession, data_dir: str, delay_days: int = 2) -> DataFrame:
     """Days whose streamed counts fell short because rows came too late."""
     return streamed_vs_complete(sources.read_feed(spark, data_dir), sources.read_learners(spark, data_dir), delay_days)
+
+
+# Feed rows flagged late under the per-arrival-day watermark rule (2-day delay).
+REPLAY_LATENESS_SQL = """
+WITH f AS (SELECT *, CAST(completion_date AS TIMESTAMP) AS event_time,
+                  CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day
+           FROM completion_feed),
+d AS (SELECT arrival_day, max(event_time) AS m FROM f GROUP BY arrival_day),
+w AS (SELECT arrival_day,
+             max(m) OVER (ORDER BY arrival_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 2 DAY AS watermark
+      FROM d)
+SELECT f.*, w.watermark, coalesce(f.event_time <= w.watermark, false) AS late
+FROM f JOIN w USING (arrival_day)
+"""
+
+
+def _feed_counts_sql(where: str) -> str:
+    return f"""
+SELECT a.user_name, k.completion_date, count(*) AS lessons
+FROM (SELECT DISTINCT user_id, lesson_id, completion_date FROM ({REPLAY_LATENESS_SQL})
+      WHERE user_id IS NOT NULL AND completion_date IS NOT NULL {where}) k
+JOIN learners a ON a.user_id = k.user_id AND lower(a.active_status) = 'active'
+GROUP BY a.user_name, k.completion_date
+"""
+
+
+STREAMED_COUNTS_SQL = f"""
+SELECT user_name AS "Name", lessons AS number_of_lessons_completed,
+       strftime(completion_date, '%Y-%m-%d') AS "Date"
+FROM ({_feed_counts_sql('AND NOT late')})
+"""
+
+STREAM_REPAIR_DAYS_SQL = f"""
+WITH s AS ({_feed_counts_sql('AND NOT late')}),
+c AS ({_feed_counts_sql('')}),
+d AS (SELECT c.completion_date, count(*) FILTER (WHERE s.lessons IS NULL) AS rows_missing,
+             count(*) FILTER (WHERE s.lessons < c.lessons) AS rows_lower
+      FROM c LEFT JOIN s ON s.user_name IS NOT DISTINCT FROM c.user_name AND s.completion_date = c.completion_date
+      GROUP BY c.completion_date),
+l AS (SELECT completion_date, count(*) AS late_rows FROM ({REPLAY_LATENESS_SQL}) WHERE late GROUP BY completion_date)
+SELECT strftime(d.completion_date, '%Y-%m-%d') AS "Date", rows_missing, rows_lower, coalesce(late_rows, 0) AS late_rows
+FROM d LEFT JOIN l USING (completion_date)
+WHERE rows_missing + rows_lower > 0
+"""
