@@ -184,11 +184,18 @@ def stale_report_days(
     spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END
 ) -> DataFrame:
     """Days whose report changes once the change log is applied, with what changes."""
-    completions = sources.read_completions(spark, data_dir)
     learners = sources.read_learners(spark, data_dir)
     current = directory.current_directory(learners, sources.read_changes(spark, data_dir))
-    old = counting.name_day_counts(counting.base_completions(completions, learners, start, end)).alias("o")
-    new = counting.name_day_counts(counting.base_completions(completions, current, start, end)).alias("n")
+    # The deduplicated keys are the same subtree on both sides, so Spark reuses
+    # its shuffle: the completions are scanned and deduplicated once.
+    keys = (
+        filters.completions_in_range(sources.read_completions(spark, data_dir), start, end)
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", "lesson_id", "completion_date")
+        .distinct()
+    )
+    old = counting.name_day_counts(keys.join(filters.active_learners(learners), "user_id")).alias("o")
+    new = counting.name_day_counts(keys.join(filters.active_learners(current), "user_id")).alias("n")
     cond = F.col("o.user_name").eqNullSafe(F.col("n.user_name")) & (
         F.col("o.completion_date") == F.col("n.completion_date")
     )

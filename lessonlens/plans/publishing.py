@@ -13,14 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lessonlens import sources
+from lessonlens import schemas, sources
 from lessonlens.functions.dates import as_date, resolve_window
-from lessonlens.operators import approx
 from lessonlens.plans import requests as request_plans
 from lessonlens.plans.report import REPORT_END, REPORT_START, lesson_report
 from lessonlens.plans.sqlbase import report_sql
-from lessonlens.session import job_dir
+from lessonlens.session import checkpointed, job_dir
 from lessonlens.sinks.csv import read_report_csv, report_file_name, write_report_csv, write_report_files
 from lessonlens.sinks.publish import publish_file, publish_key
 from lessonlens.sinks.tables import write_table
@@ -40,9 +40,9 @@ def run_report(
     Returns the report rows, the written file and the published copy.
     """
     start, end = window
-    report = lesson_report(
-        sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), start, end
-    ).checkpoint()
+    report = checkpointed(
+        lesson_report(sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), start, end)
+    )
     path = write_report_csv(spark, report, out_dir, report_file_name(start, end))
     published = None
     if publish_root:
@@ -131,9 +131,12 @@ def daily_report_file_backfill(
     report = lesson_report(
         sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), first, last, ordered=False
     )
-    rows = report.withColumn(
-        "file_name", F.concat(F.lit("lesson_completion_report_"), F.col("Date"), F.lit("_"), F.col("Date"), F.lit(".csv"))
-    ).checkpoint()
+    rows = checkpointed(
+        report.withColumn(
+            "file_name",
+            F.concat(F.lit("lesson_completion_report_"), F.col("Date"), F.lit("_"), F.col("Date"), F.lit(".csv")),
+        )
+    )
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     names = [report_file_name(d, d) for d in days]
     paths = write_report_files(spark, rows, names, f"{folder}/files")
@@ -149,6 +152,12 @@ FROM ({report_sql('2026-06-01', '2026-06-30', ordered=False)})
 """
 
 
+REQUESTED_ROWS = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("file_name", T.StringType())]
+    + list(schemas.REPORT.fields)
+)
+
+
 def requested_rows(requests: DataFrame, completions: DataFrame, learners: DataFrame) -> DataFrame:
     """Report rows of every valid request: ``request_id, file_name`` and the report columns.
 
@@ -160,7 +169,12 @@ def requested_rows(requests: DataFrame, completions: DataFrame, learners: DataFr
     days = windows.select(
         "request_id", "file_name", F.explode(F.sequence("window_start", "window_end")).alias("Date")
     ).select("request_id", "file_name", F.date_format("Date", "yyyy-MM-dd").alias("Date"))
-    counts = lesson_report(completions, learners, None, None, ordered=False)
+    # The outer bounds of all windows (one aggregate row of the small request
+    # log) become literals, so the date range reaches the completions scan.
+    outer = windows.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()
+    if outer is None or outer["lo"] is None:
+        return completions.sparkSession.createDataFrame([], REQUESTED_ROWS)
+    counts = lesson_report(completions, learners, outer["lo"], outer["hi"], ordered=False)
     return days.join(counts, "Date").select("request_id", "file_name", "Name", "number_of_lessons_completed", "Date")
 
 
@@ -170,9 +184,9 @@ def requested_lesson_reports(
     """Backfill every recorded request: one file per valid request, failed runs recorded."""
     folder = out_dir or job_dir(spark, "requested_lesson_reports")
     requests = sources.read_requests(spark, data_dir)
-    rows = requested_rows(
-        requests, sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir)
-    ).checkpoint()
+    rows = checkpointed(
+        requested_rows(requests, sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir))
+    )
     names = [r.file_name for r in request_plans.valid_windows(requests).select("file_name").distinct().collect()]
     write_report_files(spark, rows.drop("request_id").distinct(), names, f"{folder}/files")
     failed = request_plans.resolve_windows(requests).where(F.col("status") != request_plans.OK)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlens import schemas, sources
-from lessonlens.functions.dates import as_date, iso_date
+from lessonlens.functions.dates import as_date
 from lessonlens.operators import directory, filters
 from lessonlens.plans.report import SPAN_END, SPAN_START, lesson_report
 from lessonlens.plans.sqlbase import report_sql
-from lessonlens.session import job_dir
+from lessonlens.session import checkpointed, job_dir
+from lessonlens.sinks import hadoop_fs
 from lessonlens.sinks.tables import read_table, write_table
 
 QUARANTINE_SCHEMA = T.StructType(list(schemas.COMPLETIONS.fields) + [T.StructField("reason", T.StringType())])
@@ -58,25 +59,26 @@ def write_report_days(
 ) -> None:
     """Replace the given days of the Date-partitioned report table with ``report``'s rows.
 
-    Days with rows are written by dynamic partition overwrite, which leaves
-    every other day untouched. Requested days without rows are overwritten
-    with an empty partition, so stale rows from an earlier run disappear.
+    The rows are computed once (checkpointed to the shared folder). Days with
+    rows are written by dynamic partition overwrite, which leaves every other
+    day untouched; each day is one task, so each day folder gets one file.
+    Requested days that already exist but got no rows are overwritten with an
+    empty partition, so stale rows of an earlier run disappear.
     """
-    wanted = {d.isoformat() for d in days}
+    wanted = sorted({d.isoformat() for d in days})
+    rows = checkpointed(report.where(F.col("Date").isin(wanted)))
+    with_rows = {r.Date for r in rows.select("Date").distinct().collect()}
+    present = {name.split("=", 1)[1] for name in hadoop_fs.list_dirs(spark, table_path) if name.startswith("Date=")}
     (
-        report.where(F.col("Date").isin(sorted(wanted)))
-        .repartition("Date")
+        rows.repartition("Date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Date")
         .parquet(table_path)
     )
-    present = {r.Date for r in spark.read.schema(schemas.REPORT).parquet(table_path).select("Date").distinct().collect()}
-    with_rows = {r.Date for r in report.select("Date").distinct().collect()}
     empty = spark.createDataFrame([], schemas.REPORT).drop("Date")
-    for day in sorted(wanted - with_rows):
-        if day in present:
-            empty.write.mode("overwrite").parquet(f"{table_path}/Date={day}")
+    for day in sorted((set(wanted) & present) - with_rows):
+        empty.write.mode("overwrite").parquet(f"{table_path}/Date={day}")
 
 
 def span_days(start: dt.date | str, end: dt.date | str) -> list[dt.date]:

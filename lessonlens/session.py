@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,23 +38,37 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables, checkpoints and default outputs below it,
-    never to a machine-local temporary folder.
+    Jobs write intermediate tables, checkpoints and default outputs below it.
+    On a cluster it must be set to a folder every executor can reach. Only a
+    local-mode session (one machine, where a local folder is shared by
+    definition) gets a fresh temporary folder when the setting is missing.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="lessonlens-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        directory = sc.getCheckpointDir()
     return directory.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/lessonlens/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` computed once and cut from its lineage, stored in the shared folder.
+
+    A reliable checkpoint survives the loss of executors (unlike a local
+    checkpoint); the shared folder is resolved first.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

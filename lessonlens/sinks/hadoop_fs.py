@@ -47,3 +47,11 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` (empty if it does not exist)."""
+    fs, hpath, _ = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory()]
