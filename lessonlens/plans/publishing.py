@@ -201,3 +201,53 @@ r AS ({report_sql(None, None, ordered=False)})
 SELECT d.request_id, r."Name", r.number_of_lessons_completed, r."Date"
 FROM d JOIN r ON r."Date" = strftime(d.day, '%Y-%m-%d')
 """
+
+
+def requested_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per recorded run: its window, status, file, report rows and lessons.
+
+    Valid runs whose window has no completions are flagged ``header_only``:
+    their published file holds the header line alone.
+    """
+    requests = sources.read_requests(spark, data_dir)
+    rows = requested_rows(requests, sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir))
+    per_request = rows.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("report_rows"), F.sum("number_of_lessons_completed").cast("long").alias("lessons")
+    )
+    windows = request_plans.resolve_windows(requests)
+    file_name = F.when(
+        F.col("status") == request_plans.OK,
+        F.concat(
+            F.lit("lesson_completion_report_"),
+            F.date_format("window_start", "yyyy-MM-dd"),
+            F.lit("_"),
+            F.date_format("window_end", "yyyy-MM-dd"),
+            F.lit(".csv"),
+        ),
+    )
+    joined = windows.join(per_request, "request_id", "left")
+    report_rows = F.coalesce("report_rows", F.lit(0))
+    return joined.select(
+        "request_id",
+        "window_start",
+        "window_end",
+        "status",
+        file_name.alias("file_name"),
+        F.when(F.col("status") == request_plans.OK, report_rows).alias("report_rows"),
+        F.when(F.col("status") == request_plans.OK, F.coalesce("lessons", F.lit(0))).alias("lessons"),
+        ((F.col("status") == request_plans.OK) & (report_rows == 0)).alias("header_only"),
+    )
+
+
+REQUESTED_REPORT_SUMMARY_SQL = f"""
+WITH w AS ({request_plans._PARSED_SQL}),
+r AS (SELECT request_id, count(*) AS report_rows, sum(number_of_lessons_completed) AS lessons
+      FROM ({REQUESTED_LESSON_REPORTS_SQL}) GROUP BY request_id)
+SELECT w.request_id, w.window_start, w.window_end, w.status,
+       CASE WHEN w.status = 'ok' THEN 'lesson_completion_report_' || strftime(w.window_start, '%Y-%m-%d') || '_'
+                                      || strftime(w.window_end, '%Y-%m-%d') || '.csv' END AS file_name,
+       CASE WHEN w.status = 'ok' THEN coalesce(r.report_rows, 0) END AS report_rows,
+       CASE WHEN w.status = 'ok' THEN coalesce(r.lessons, 0) END AS lessons,
+       w.status = 'ok' AND coalesce(r.report_rows, 0) = 0 AS header_only
+FROM w LEFT JOIN r USING (request_id)
+"""
