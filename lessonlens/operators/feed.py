@@ -57,6 +57,11 @@ def values_differ(left: str, right: str) -> Column:
     return cond
 
 
+def minus_days(ts: Column, days: int) -> Column:
+    """``ts`` minus an exact number of 24-hour days (no calendar or daylight-saving shifts)."""
+    return F.timestamp_micros(F.unix_micros(ts) - F.lit(int(days) * MICROS_PER_DAY))
+
+
 def with_event_time(feed: DataFrame) -> DataFrame:
     """Add ``event_time`` (00:00 UTC of the completion day) and ``arrival_day`` (UTC)."""
     from lessonlens.functions.dates import midnight_utc
@@ -82,8 +87,7 @@ def replay_watermarks(feed: DataFrame, delay_days: int) -> DataFrame:
     )
     earlier = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
     return per_day.select(
-        "arrival_day",
-        (F.max("max_event").over(earlier) - F.expr(f"INTERVAL {int(delay_days)} DAYS")).alias("watermark"),
+        "arrival_day", minus_days(F.max("max_event").over(earlier), delay_days).alias("watermark")
     )
 
 

@@ -39,7 +39,7 @@ from lessonlens import schemas
 from lessonlens.functions.dates import iso_date, utc_date
 from lessonlens.functions.status import counts_as_active
 from lessonlens.operators import directory, filters
-from lessonlens.operators.feed import with_event_time
+from lessonlens.operators.feed import minus_days, with_event_time
 from lessonlens.streaming import logs
 from lessonlens.streaming.sources import run_to_end
 
@@ -252,10 +252,7 @@ def with_period_watermarks(batch: DataFrame, committed_max, delay: dt.timedelta)
     earlier = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
     seed = F.lit(committed_max).cast("timestamp")
     marks = per_day.select(
-        "arrival_day",
-        (F.greatest(F.max("day_max").over(earlier), seed) - F.expr(f"INTERVAL {delay.days} DAYS")).alias(
-            "watermark"
-        ),
+        "arrival_day", minus_days(F.greatest(F.max("day_max").over(earlier), seed), delay.days).alias("watermark")
     )
     return rows.join(F.broadcast(marks), "arrival_day")
 
