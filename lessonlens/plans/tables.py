@@ -61,16 +61,19 @@ def write_report_days(
 
     The rows are computed once (checkpointed to the shared folder). Days with
     rows are written by dynamic partition overwrite, which leaves every other
-    day untouched; each day is one task, so each day folder gets one file.
-    Requested days that already exist but got no rows are overwritten with an
-    empty partition, so stale rows of an earlier run disappear.
+    day untouched. A range shuffle on (day, name) gives each task a contiguous
+    run of days, so day folders get few files and a very large day is split
+    across tasks instead of landing in one. Requested days that already exist
+    but got no rows are overwritten with an empty partition, so stale rows of
+    an earlier run disappear.
     """
     wanted = sorted({d.isoformat() for d in days})
     rows = checkpointed(report.where(F.col("Date").isin(wanted)))
     with_rows = {r.Date for r in rows.select("Date").distinct().collect()}
     present = {name.split("=", 1)[1] for name in hadoop_fs.list_dirs(spark, table_path) if name.startswith("Date=")}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartition("Date")
+        rows.repartitionByRange(partitions, "Date", "Name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Date")
