@@ -158,12 +158,16 @@ REQUESTED_ROWS = T.StructType(
 )
 
 
-def requested_rows(requests: DataFrame, completions: DataFrame, learners: DataFrame) -> DataFrame:
+def requested_rows(
+    requests: DataFrame, completions: DataFrame, learners: DataFrame, materialize: bool = False
+) -> DataFrame:
     """Report rows of every valid request: ``request_id, file_name`` and the report columns.
 
     Each window is expanded to its days and joined to per-name daily counts on
     the day, an equi-join instead of a range join. Days are independent, so
     overlapping windows share the counting work and each still gets its rows.
+    With ``materialize`` the daily counts (far fewer rows than the per-request
+    rows) are checkpointed once, so several consumers do not recount.
     """
     windows = request_plans.valid_windows(requests)
     days = windows.select(
@@ -175,6 +179,8 @@ def requested_rows(requests: DataFrame, completions: DataFrame, learners: DataFr
     if outer is None or outer["lo"] is None:
         return completions.sparkSession.createDataFrame([], REQUESTED_ROWS)
     counts = lesson_report(completions, learners, outer["lo"], outer["hi"], ordered=False)
+    if materialize:
+        counts = checkpointed(counts)
     return days.join(counts, "Date").select("request_id", "file_name", "Name", "number_of_lessons_completed", "Date")
 
 
@@ -184,11 +190,16 @@ def requested_lesson_reports(
     """Backfill every recorded request: one file per valid request, failed runs recorded."""
     folder = out_dir or job_dir(spark, "requested_lesson_reports")
     requests = sources.read_requests(spark, data_dir)
-    rows = checkpointed(
-        requested_rows(requests, sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir))
+    rows = requested_rows(
+        requests, sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), materialize=True
+    )
+    # Requests with the same window share one file: write the rows of one of them.
+    one_per_file = request_plans.valid_windows(requests).groupBy("file_name").agg(
+        F.min("request_id").alias("request_id")
     )
-    names = [r.file_name for r in request_plans.valid_windows(requests).select("file_name").distinct().collect()]
-    write_report_files(spark, rows.drop("request_id").distinct(), names, f"{folder}/files")
+    names = [r.file_name for r in one_per_file.select("file_name").collect()]
+    file_rows = rows.join(one_per_file, ["request_id", "file_name"], "left_semi").drop("request_id")
+    write_report_files(spark, file_rows, names, f"{folder}/files")
     failed = request_plans.resolve_windows(requests).where(F.col("status") != request_plans.OK)
     write_table(failed.select("request_id", "status", "start_date", "end_date", "logical_date"), f"{folder}/failed_runs")
     return rows.select("request_id", "Name", "number_of_lessons_completed", "Date")
