@@ -72,6 +72,24 @@ class CompletionsTable:
         return merged
 
 
+def compact(table: CompletionsTable, target_dir: str) -> CompletionsTable:
+    """Fold the update log into a new day-partitioned base at ``target_dir``.
+
+    The merged view is written once as the new table's base, laid out by a
+    range shuffle on (day, id); the new table starts with an empty update
+    log, so reads no longer merge every batch folder. The old table is left
+    as it is, to be dropped by whoever owns it once readers have moved.
+    """
+    spark = table.spark
+    merged = table.merged()
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = CompletionsTable(spark, target_dir)
+    write_table(
+        merged.repartitionByRange(n, "completion_date", "completion_id"), target.base_path, partition_by=["completion_date"]
+    )
+    return target
+
+
 def stream_feed_merge(feed_stream: DataFrame, table: CompletionsTable, checkpoint_dir: str) -> CompletionsTable:
     """Upsert everything that has landed into ``table``, then stop (restartable)."""
 

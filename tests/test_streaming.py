@@ -188,3 +188,19 @@ def test_hourly_arrivals(spark, scratch):
     got = sorted((r.window_start, r.rows, r.distinct_ids) for r in sink.per_hour(spark).collect())
     naive = lambda d, hh: dt.datetime(2026, 6, d, hh)
     assert got == [(naive(18, 9), 3, 2), (naive(19, 0), 1, 1), (naive(19, 10), 1, 1)]
+
+
+def test_compaction_keeps_the_merged_view(spark, scratch):
+    base = spark.createDataFrame(SEED_COMPLETIONS, schemas.COMPLETIONS)
+    files = [
+        [(4, 1, 105, D(2026, 6, 19), at(D(2026, 6, 20))), (50, 5, 1, None, at(D(2026, 6, 20)))],
+        [(4, 1, 106, D(2026, 6, 21), at(D(2026, 6, 22)))],
+    ]
+    land(f"{scratch}/landing", files, schemas.FEED)
+    table = merge_stream.CompletionsTable(spark, f"{scratch}/completions")
+    table.create(base)
+    merge_stream.stream_feed_merge(landing_stream(spark, f"{scratch}/landing", schemas.FEED, 1), table, f"{scratch}/ck")
+    compacted = merge_stream.compact(table, f"{scratch}/compacted")
+    assert compacted.updates().count() == 0
+    assert sorted(map(tuple, compacted.merged().collect())) == sorted(map(tuple, table.merged().collect()))
+    assert (4, 1, 106, D(2026, 6, 21)) in [tuple(r) for r in compacted.base().collect()]
