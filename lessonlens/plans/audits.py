@@ -4,14 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lessonlens import sources
 from lessonlens.operators import filters
+from lessonlens.schemas import COMPLETIONS
+from lessonlens.session import job_dir
+from lessonlens.sinks.tables import read_table, write_table
 
+QUARANTINE_SCHEMA = T.StructType(list(COMPLETIONS.fields) + [T.StructField("reason", T.StringType())])
 
-def invalid_completion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records lacking a user, lesson or day, with the first missing column as reason."""
-    return filters.invalid_completions(sources.read_completions(spark, data_dir))
+
+def quarantine_incomplete(completions: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write records lacking a required value to their own table; return the complete ones.
+
+    The complete records pass on unchanged (same columns, repeats kept), so
+    the report reads only records holding every required value.
+    """
+    write_table(filters.invalid_completions(completions), quarantine_path)
+    return filters.complete_completions(completions)
+
+
+def invalid_completion_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine records lacking a user, lesson or day, with the first missing column as reason."""
+    path = f"{out_dir or job_dir(spark, 'invalid_completion_rows')}/quarantine"
+    quarantine_incomplete(sources.read_completions(spark, data_dir), path)
+    return read_table(spark, path, QUARANTINE_SCHEMA)
 
 
 INVALID_COMPLETION_ROWS_SQL = """

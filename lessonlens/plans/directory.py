@@ -84,6 +84,18 @@ def extend_history(history_table: DataFrame, new_changes: DataFrame) -> DataFram
     return kept.unionByName(directory.history(merged))
 
 
+def extend_history_table(spark: SparkSession, history_path: str, new_changes: DataFrame, target_path: str) -> DataFrame:
+    """Write the history table extended with newly arrived changes to ``target_path``.
+
+    Only the users with new changes are recomputed; the others' rows are
+    copied. The new version goes to its own path (a table cannot be rewritten
+    while it is being read); readers switch to it once it is written.
+    """
+    extended = extend_history(read_table(spark, history_path, HISTORY_SCHEMA), new_changes)
+    write_table(extended, target_path)
+    return read_table(spark, target_path, HISTORY_SCHEMA)
+
+
 def learner_directory_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each learner's versions with validity intervals and read the table back."""
     hist = build_history(sources.read_learners(spark, data_dir), sources.read_changes(spark, data_dir))

@@ -11,13 +11,13 @@ from pyspark.sql import types as T
 from lessonlens import schemas, sources
 from lessonlens.functions.dates import as_date
 from lessonlens.operators import directory, filters
+from lessonlens.plans.audits import QUARANTINE_SCHEMA, quarantine_incomplete
 from lessonlens.plans.report import SPAN_END, SPAN_START, lesson_report
 from lessonlens.plans.sqlbase import report_sql
 from lessonlens.session import checkpointed, job_dir
 from lessonlens.sinks import hadoop_fs
 from lessonlens.sinks.tables import read_table, write_table
 
-QUARANTINE_SCHEMA = T.StructType(list(schemas.COMPLETIONS.fields) + [T.StructField("reason", T.StringType())])
 
 
 def ingest_completions(
@@ -32,8 +32,7 @@ def ingest_completions(
     each task a contiguous run of days, so each day folder gets a few large
     files even when one day is much bigger than the rest.
     """
-    write_table(filters.invalid_completions(export), quarantine_path)
-    complete = filters.complete_completions(export).dropDuplicates(["completion_id"])
+    complete = quarantine_incomplete(export, quarantine_path).dropDuplicates(["completion_id"])
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = complete.repartitionByRange(n, "completion_date", "completion_id")
     write_table(laid_out, table_path, partition_by=["completion_date"])

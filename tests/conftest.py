@@ -41,7 +41,8 @@ def scratch():
 
 D = dt.date
 
-# Directory and completions of the original five-learner example.
+# A small made-up directory and completions log: five learners over three days,
+# with several lessons a day, a repeat on another day, a duplicate and an inactive learner.
 SEED_LEARNERS = [
     (1, "Alice Smith", "active"),
     (2, "Bob Jones", "active"),
@@ -71,7 +72,7 @@ SEED_COMPLETIONS = [
     (19, 5, 505, D(2026, 6, 19)),
 ]
 
-# Edge cases: namesakes, case and blanks in status, odd names, unknown ids.
+# Made-up edge cases: namesakes, case and blanks in status, odd names, unknown ids.
 EDGE_LEARNERS = [
     (1, "Sam Roe", "active"),
     (2, "Sam Roe", "ACTIVE"),

@@ -16,6 +16,7 @@ def ts(s):
     return dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc)
 
 
+# Made-up directory and change log.
 LEARNERS = [(1, "Ann", "active"), (2, "Ben", "inactive"), (3, "Cy", "Active")]
 CHANGES = [
     (1, "Ann", "inactive", ts("2026-03-02T10:00:00")),
@@ -49,6 +50,19 @@ def test_history_extends_like_a_rebuild(spark):
     assert len(current) == 4
 
 
+def test_history_table_extension(spark, scratch):
+    from lessonlens.sinks.tables import write_table
+
+    learners = spark.createDataFrame(LEARNERS, schemas.LEARNERS)
+    first = spark.createDataFrame(CHANGES[:2], schemas.LEARNER_CHANGES)
+    more = spark.createDataFrame(CHANGES[1:], schemas.LEARNER_CHANGES)
+    write_table(directory_plans.build_history(learners, first), f"{scratch}/v1")
+    got = directory_plans.extend_history_table(spark, f"{scratch}/v1", more, f"{scratch}/v2")
+    everything = spark.createDataFrame(CHANGES, schemas.LEARNER_CHANGES)
+    want = directory_plans.build_history(learners, everything)
+    assert sorted((tuple(r) for r in got.collect()), key=_key) == sorted((tuple(r) for r in want.collect()), key=_key)
+
+
 def test_status_transitions(spark):
     learners = spark.createDataFrame(LEARNERS, schemas.LEARNERS)
     changes = spark.createDataFrame(CHANGES, schemas.LEARNER_CHANGES)

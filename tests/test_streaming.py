@@ -138,7 +138,9 @@ def test_live_directory_counts(spark, scratch):
 
 def test_directory_stream_ignores_older_changes(spark, scratch):
     learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
-    t = lambda d, h: dt.datetime(2026, 6, d, h, tzinfo=dt.timezone.utc)
+    def t(d, h):
+        return dt.datetime(2026, 6, d, h, tzinfo=dt.timezone.utc)
+
     newest_first = [
         [(1, "Alice New", "active", t(20, 9)), (6, "Fay", None, t(20, 10))],
         [(1, "Alice Old", "inactive", t(19, 9)), (1, "Alice Old", "inactive", t(19, 9)), (2, "Bob", "", t(18, 9))],
@@ -176,7 +178,9 @@ def test_feed_merge_and_report_refresh(spark, scratch):
 
 
 def test_hourly_arrivals(spark, scratch):
-    h = lambda d, hh, m=0: dt.datetime(2026, 6, d, hh, m, tzinfo=dt.timezone.utc)
+    def h(d, hh, m=0):
+        return dt.datetime(2026, 6, d, hh, m, tzinfo=dt.timezone.utc)
+
     files = [
         [(1, 1, 1, D(2026, 6, 18), h(18, 9)), (1, 1, 1, D(2026, 6, 18), h(18, 9, 30)), (2, 1, 2, D(2026, 6, 18), h(18, 9, 59))],
         [(1, 1, 1, D(2026, 6, 18), h(19, 0)), (3, 2, 2, D(2026, 6, 19), h(19, 10))],
@@ -186,7 +190,9 @@ def test_hourly_arrivals(spark, scratch):
         landing_stream(spark, f"{scratch}/landing", schemas.FEED, 1), f"{scratch}/hours", f"{scratch}/ck"
     )
     got = sorted((r.window_start, r.rows, r.distinct_ids) for r in sink.per_hour(spark).collect())
-    naive = lambda d, hh: dt.datetime(2026, 6, d, hh)
+    def naive(d, hh):
+        return dt.datetime(2026, 6, d, hh)
+
     assert got == [(naive(18, 9), 3, 2), (naive(19, 0), 1, 1), (naive(19, 10), 1, 1)]
 
 
