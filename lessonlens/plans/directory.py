@@ -381,7 +381,9 @@ def idle_active_learners(
     seen = filters.completions_in_range(sources.read_completions(spark, data_dir), start, end).where(
         F.col("user_id").isNotNull()
     )
-    return active.join(seen.select("user_id"), "user_id", "left_anti")
+    # Distinct ids first: a partial aggregate collapses a very active learner
+    # to one row per task before the anti join's shuffle.
+    return active.join(seen.select("user_id").distinct(), "user_id", "left_anti")
 
 
 IDLE_ACTIVE_LEARNERS_SQL = f"""
