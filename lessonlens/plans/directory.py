@@ -342,13 +342,20 @@ FROM ({ACTIVE_SQL}) GROUP BY user_name HAVING count(*) >= 2
 
 
 def name_flags(learners: DataFrame) -> DataFrame:
-    """Flags on names that print oddly or merge unexpectedly; one row per learner."""
+    """Flags on names that print oddly or merge unexpectedly; one row per learner.
+
+    Only names with a non-ASCII character can differ from their NFC form, so
+    only those rows go through the Python check; the rest stay on the JVM.
+    """
     name = F.col("user_name")
 
     def flag(cond):
         return F.when(name.isNull(), F.lit(False)).otherwise(F.coalesce(cond, F.lit(False)))
 
-    return learners.select(
+    plain = name.isNull() | name.rlike("^[\\x00-\\x7F]*$")
+    ascii_rows = learners.where(plain).withColumn("not_nfc", F.lit(False))
+    other_rows = learners.where(~plain).withColumn("not_nfc", flag(is_not_nfc(name)))
+    return ascii_rows.unionByName(other_rows).select(
         "user_id",
         "user_name",
         name.isNull().alias("is_null"),
@@ -356,7 +363,7 @@ def name_flags(learners: DataFrame) -> DataFrame:
         flag(name.startswith(" ") | name.endswith(" ")).alias("edge_blank"),
         flag(name.contains("  ")).alias("inner_double_blank"),
         flag(name.contains("\n") | name.contains("\r")).alias("line_break"),
-        flag(is_not_nfc(name)).alias("not_nfc"),
+        "not_nfc",
         flag(name.contains(",") | name.contains('"') | name.contains("\n") | name.contains("\r")).alias(
             "csv_quoting"
         ),
