@@ -262,3 +262,107 @@ SELECT w.request_id, w.window_start, w.window_end, w.status,
        w.status = 'ok' AND coalesce(r.report_rows, 0) = 0 AS header_only
 FROM w LEFT JOIN r USING (request_id)
 """
+
+
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily report file in ``folder`` with its file name and the day it covers.
+
+    The day comes from the file name, so a header-only file still names its day.
+    """
+    from lessonlens.sinks.csv import CSV_READ_OPTIONS, FILE_SCHEMA
+
+    raw = spark.read.schema(FILE_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{folder.rstrip('/')}/*.csv")
+    return raw.select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.col(schemas.REPORT_FILE_HEADER[0]).alias("Name"),
+        F.col(schemas.REPORT_FILE_HEADER[1]).alias("number_of_lessons_completed"),
+        F.col(schemas.REPORT_FILE_HEADER[2]).alias("Date"),
+    )
+
+
+def reconcile_files_with_table(spark: SparkSession, files_folder: str, days: list[dt.date], table: DataFrame) -> DataFrame:
+    """(name, day) rows where published daily files and the report table disagree.
+
+    ``status`` is ``missing_in_file``, ``missing_in_table`` or ``count_differs``.
+    A CSV file cannot tell a null name from an empty one, so both sides fold
+    them together (and add up their counts) before comparing.
+    """
+    wanted = [d.isoformat() for d in days]
+    folded = F.coalesce(F.col("Name"), F.lit(""))
+    in_files = (
+        read_report_files(spark, files_folder)
+        .where(F.col("Date").isin(wanted))
+        .groupBy(folded.alias("name_key"), "Date")
+        .agg(F.sum("number_of_lessons_completed").alias("file_count"))
+        .alias("f")
+    )
+    in_table = (
+        table.where(F.col("Date").isin(wanted))
+        .groupBy(folded.alias("name_key"), "Date")
+        .agg(F.sum("number_of_lessons_completed").alias("table_count"))
+        .alias("t")
+    )
+    both = in_files.join(in_table, ["name_key", "Date"], "full_outer")
+    status = (
+        F.when(F.col("file_count").isNull(), F.lit("missing_in_file"))
+        .when(F.col("table_count").isNull(), F.lit("missing_in_table"))
+        .when(F.col("file_count") != F.col("table_count"), F.lit("count_differs"))
+    )
+    return both.select(
+        F.concat(F.lit("lesson_completion_report_"), F.col("Date"), F.lit("_"), F.col("Date"), F.lit(".csv")).alias(
+            "file_name"
+        ),
+        F.col("name_key").alias("Name"),
+        "Date",
+        F.col("file_count").cast("long").alias("file_count"),
+        F.col("table_count").cast("long").alias("table_count"),
+        status.alias("status"),
+    ).where(F.col("status").isNotNull())
+
+
+def report_file_reconciliation(
+    spark: SparkSession, data_dir: str, start: str = "2026-06-01", end: str = "2026-06-30", out_dir: str | None = None
+) -> DataFrame:
+    """Daily files published from the exported directory, checked against a table refreshed with the change log.
+
+    The files of ``[start, end]`` are written from the export; the report
+    table's same days are then refreshed with the current directory. The
+    result lists the rows whose files are stale and need publishing again.
+    """
+    from lessonlens.operators import directory
+    from lessonlens.plans.tables import refresh_report_days, span_days
+    from lessonlens.sinks.tables import read_table
+
+    folder = out_dir or job_dir(spark, "report_file_reconciliation")
+    daily_report_file_backfill(spark, data_dir, start, end, out_dir=folder)
+    learners = sources.read_learners(spark, data_dir)
+    current = directory.current_directory(learners, sources.read_changes(spark, data_dir))
+    refresh_report_days(spark, sources.read_completions(spark, data_dir), current, f"{folder}/report", start, end)
+    table = read_table(spark, f"{folder}/report", schemas.REPORT)
+    return reconcile_files_with_table(spark, f"{folder}/files", span_days(start, end), table)
+
+
+def _reconciliation_sql() -> str:
+    from lessonlens.plans.directory import CURRENT_DIRECTORY_SQL
+
+    def counts(directory_sql: str) -> str:
+        return f"""
+SELECT coalesce(a.user_name, '') AS name_key, strftime(k.completion_date, '%Y-%m-%d') AS "Date", count(*) AS n
+FROM (SELECT DISTINCT user_id, lesson_id, completion_date FROM lesson_completion
+      WHERE user_id IS NOT NULL AND completion_date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30') k
+JOIN ({directory_sql}) a ON a.user_id = k.user_id AND lower(a.active_status) = 'active'
+GROUP BY 1, 2
+"""
+
+    return f"""
+WITH f AS ({counts('SELECT * FROM learners')}), t AS ({counts(CURRENT_DIRECTORY_SQL)})
+SELECT 'lesson_completion_report_' || "Date" || '_' || "Date" || '.csv' AS file_name, name_key AS "Name", "Date",
+       f.n AS file_count, t.n AS table_count,
+       CASE WHEN f.n IS NULL THEN 'missing_in_file' WHEN t.n IS NULL THEN 'missing_in_table'
+            ELSE 'count_differs' END AS status
+FROM f FULL OUTER JOIN t USING (name_key, "Date")
+WHERE f.n IS NULL OR t.n IS NULL OR f.n <> t.n
+"""
+
+
+REPORT_FILE_RECONCILIATION_SQL = _reconciliation_sql()
