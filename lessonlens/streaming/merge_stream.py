@@ -57,16 +57,24 @@ class CompletionsTable:
         logs.write_batch(newest, self.updates_path, batch_id)
         return newest
 
-    def merged(self, before: int | None = None, days: list[dt.date] | None = None) -> DataFrame:
+    def merged(
+        self, before: int | None = None, days: list[dt.date] | None = None, ids: DataFrame | None = None
+    ) -> DataFrame:
         """The table as of the start of batch ``before`` (all batches if None).
 
         With ``days``, only those days' base partitions are read; updates are
-        always read whole, since an update may move a record into a day.
+        always read whole, since an update may move a record into a day. With
+        ``ids`` (a one-column frame of ``completion_id``), both sides are cut
+        to those ids before the merge, so only they are shuffled.
         """
         base = self.base()
+        updates = self.updates(before).drop(logs.BATCH)
         if days is not None:
             base = base.where(F.col("completion_date").isin(days))
-        merged = feed_ops.merge_records(base, self.updates(before).drop(logs.BATCH))
+        if ids is not None:
+            base = base.join(ids, "completion_id", "left_semi")
+            updates = updates.join(ids, "completion_id", "left_semi")
+        merged = feed_ops.merge_records(base, updates)
         if days is not None:
             merged = merged.where(F.col("completion_date").isin(days))
         return merged
@@ -119,7 +127,7 @@ class ReportRefresher:
         spark = batch.sparkSession
         newest = self.table.write_updates(batch, batch_id)
         ids = newest.select("completion_id")
-        before = self.table.merged(before=batch_id).join(ids, "completion_id", "left_semi")
+        before = self.table.merged(before=batch_id, ids=ids)
         days = (
             newest.select("completion_date")
             .union(before.select("completion_date"))
