@@ -274,7 +274,3 @@ def replay_feed(
     run_to_end(feed_stream.writeStream.foreachBatch(processor), checkpoint_dir)
     return processor
 
-
-def arrival_day(col: str = "arrived_at"):
-    """UTC day of arrival, the landing period of the feed."""
-    return utc_date(col)
