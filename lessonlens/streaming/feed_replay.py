@@ -156,7 +156,7 @@ class FeedReplay:
         totals = added.join(previous, cond, "left").select(
             added["user_name"], added["completion_date"], (F.col("added") + F.coalesce("previous", F.lit(0))).alias("lessons")
         )
-        logs.write_batch(totals, self.path("counts"), batch_id)
+        logs.write_batch(totals.sortWithinPartitions("completion_date"), self.path("counts"), batch_id)
 
     def _upsert_learners(self, spark, batch_id, named: DataFrame, mark) -> None:
         pairs = named.select("user_id", "completion_date").distinct()
@@ -170,7 +170,7 @@ class FeedReplay:
         totals = added.join(previous, "completion_date", "left").select(
             "completion_date", (F.col("added") + F.coalesce("previous", F.lit(0))).alias("learners")
         )
-        logs.write_batch(totals, self.path("learners"), batch_id)
+        logs.write_batch(totals.sortWithinPartitions("completion_date"), self.path("learners"), batch_id)
 
     def _live_counts(self, spark, batch_id, new: DataFrame, rows: DataFrame) -> None:
         """Count new rows against the directory as it stood at the end of their arrival day.
