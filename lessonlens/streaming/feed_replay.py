@@ -21,10 +21,13 @@ previous batch's watermark and silently, so the rule is applied here, in
   carrying forward the previous totals of just those keys;
 * optionally counts each new row against the directory as it stood at the
   end of the row's arrival day ("live directory" counts);
-* commits its progress row (largest event time so far) last.
+* commits its progress rows (largest event time per arrival day) last.
 
-The largest committed event time is kept in memory between batches and read
-back from the progress table when a run (re)starts.
+A day's watermark uses only strictly earlier arrival days, so a day split
+across micro-batches keeps one watermark. The committed per-day maxima (one
+entry per arrival day) are kept in memory between batches and read back from
+the progress table when a run (re)starts; watermarks are computed from them
+as exact UTC durations.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ from lessonlens import schemas
 from lessonlens.functions.dates import iso_date, utc_date
 from lessonlens.functions.status import counts_as_active
 from lessonlens.operators import directory, filters
-from lessonlens.operators.feed import minus_days, with_event_time
+from lessonlens.operators.feed import with_event_time
 from lessonlens.streaming import logs
 from lessonlens.streaming.sources import run_to_end
 
@@ -47,11 +50,17 @@ KEY = ["user_id", "lesson_id", "completion_date"]
 
 PROGRESS = T.StructType(
     [
+        T.StructField("arrival_day", T.DateType()),
         T.StructField("max_event_time", T.TimestampType()),
-        T.StructField("max_arrived_at", T.TimestampType()),
         T.StructField("rows", T.LongType()),
     ]
 )
+DAY_MAX = T.StructType(
+    [T.StructField("arrival_day", T.DateType()), T.StructField("day_max", T.TimestampType())]
+)
+MARKS = T.StructType(
+    [T.StructField("arrival_day", T.DateType()), T.StructField("watermark", T.TimestampType())]
+)
 LATE = T.StructType(list(schemas.FEED.fields) + [T.StructField("watermark", T.TimestampType())])
 KEPT = T.StructType(
     [
@@ -88,23 +97,30 @@ class FeedReplay:
         self.learners = learners
         self.delay = dt.timedelta(days=delay_days)
         self.changes = changes
-        self._max_cache = None
+        self._days_cache = None
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
-    def _committed_max(self, spark: SparkSession, batch_id: int):
-        if self._max_cache is not None and self._max_cache[0] == batch_id:
-            return self._max_cache[1]
+    def _committed_days(self, spark: SparkSession, batch_id: int) -> dict:
+        """Largest event time per arrival day over committed batches (a calendar-sized map)."""
+        if self._days_cache is not None and self._days_cache[0] == batch_id:
+            return self._days_cache[1]
         earlier = logs.read_log(spark, self.path("progress"), PROGRESS, before=batch_id)
-        return earlier.agg(F.max("max_event_time").alias("m")).first()["m"]
+        per_day = earlier.groupBy("arrival_day").agg(F.max("max_event_time").alias("m")).collect()
+        return {r.arrival_day: as_utc(r.m) for r in per_day}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        committed_max = self._committed_max(spark, batch_id)
-        rows = with_period_watermarks(batch, committed_max, self.delay).persist()
-        # Earliest watermark of the batch: that of its first arrival day.
-        first_mark = None if committed_max is None else committed_max - self.delay
+        committed = self._committed_days(spark, batch_id)
+        events = with_event_time(batch)
+        per_day = events.groupBy("arrival_day").agg(
+            F.max("event_time").alias("day_max"), F.count(F.lit(1)).alias("rows")
+        ).collect()
+        marks = period_watermarks(committed, {r.arrival_day: as_utc(r.day_max) for r in per_day}, self.delay)
+        rows = events.join(F.broadcast(spark.createDataFrame(sorted(marks.items()), MARKS)), "arrival_day").persist()
+        # Earliest watermark of the batch, for pruning lookups of earlier keys.
+        first_mark = None if any(m is None for m in marks.values()) else min(marks.values())
         is_late = F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
 
         late = rows.where(is_late).select(*LATE.fieldNames())
@@ -130,17 +146,13 @@ class FeedReplay:
         if self.changes is not None and self.learners is not None:
             self._live_counts(spark, batch_id, new, rows)
 
-        progress = rows.agg(
-            F.max("event_time").alias("max_event_time"),
-            F.max("arrived_at").alias("max_arrived_at"),
-            F.count(F.lit(1)).alias("rows"),
-        ).select(
-            F.greatest("max_event_time", F.lit(committed_max).cast("timestamp")).alias("max_event_time"),
-            "max_arrived_at",
-            "rows",
-        ).first()
-        logs.write_batch(spark.createDataFrame([progress], PROGRESS), self.path("progress"), batch_id)
-        self._max_cache = (batch_id + 1, progress["max_event_time"])
+        progress = [(r.arrival_day, as_utc(r.day_max), r.rows) for r in per_day]
+        logs.write_batch(spark.createDataFrame(progress, PROGRESS), self.path("progress"), batch_id)
+        days = dict(committed)
+        for day, top, _ in progress:
+            if top is not None and (days.get(day) is None or top > days[day]):
+                days[day] = top
+        self._days_cache = (batch_id + 1, days)
         new.unpersist()
         rows.unpersist()
 
@@ -239,22 +251,30 @@ class FeedReplay:
 KEEP_COLUMNS = ["user_id", "lesson_id", "completion_date", "completion_id", "arrived_at"]
 
 
-def with_period_watermarks(batch: DataFrame, committed_max, delay: dt.timedelta) -> DataFrame:
-    """Feed rows with ``event_time``, ``arrival_day`` and their period's ``watermark``.
+def as_utc(value: dt.datetime | None) -> dt.datetime | None:
+    """A collected timestamp as an aware UTC instant (PySpark returns naive local times)."""
+    return None if value is None else value.astimezone(dt.timezone.utc)
+
+
+def period_watermarks(committed: dict, batch_days: dict, delay: dt.timedelta) -> dict:
+    """Watermark of each arrival day of a batch: largest event time of earlier days minus the delay.
 
-    The running maximum runs over one row per arrival day in the batch,
-    seeded with the largest event time committed by earlier batches.
+    Both maps hold one entry per arrival day (calendar-sized) with aware UTC
+    instants, so the delay is an exact duration. A day's own rows never count
+    towards its watermark, even when the day was split across micro-batches;
+    a day with no earlier event time has none.
     """
-    from pyspark.sql import Window
-
-    rows = with_event_time(batch)
-    per_day = rows.groupBy("arrival_day").agg(F.max("event_time").alias("day_max"))
-    earlier = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
-    seed = F.lit(committed_max).cast("timestamp")
-    marks = per_day.select(
-        "arrival_day", minus_days(F.greatest(F.max("day_max").over(earlier), seed), delay.days).alias("watermark")
+    events = sorted(
+        [(d, m) for d, m in committed.items() if m is not None]
+        + [(d, m) for d, m in batch_days.items() if m is not None]
     )
-    return rows.join(F.broadcast(marks), "arrival_day")
+    marks, running, i = {}, None, 0
+    for day in sorted(batch_days):
+        while i < len(events) and events[i][0] < day:
+            running = events[i][1] if running is None else max(running, events[i][1])
+            i += 1
+        marks[day] = None if running is None else running - delay
+    return marks
 
 
 def replay_feed(

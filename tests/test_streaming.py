@@ -210,3 +210,33 @@ def test_compaction_keeps_the_merged_view(spark, scratch):
     assert compacted.updates().count() == 0
     assert sorted(map(tuple, compacted.merged().collect())) == sorted(map(tuple, table.merged().collect()))
     assert (4, 1, 106, D(2026, 6, 21)) in [tuple(r) for r in compacted.base().collect()]
+
+
+def test_a_day_split_across_batches_keeps_one_watermark(spark, scratch):
+    files = seed_feed()
+    last_day = files[-1]
+    # The last arrival day lands as two files; its first half holds a far-future day.
+    first_half = last_day[:2] + [(24, 5, 1, D(2026, 6, 30), at(D(2026, 6, 21), 8))]
+    files = files[:-1] + [first_half, last_day[2:]]
+    land(f"{scratch}/landing", files, schemas.FEED)
+    learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
+    processor = feed_replay.replay_feed(
+        landing_stream(spark, f"{scratch}/landing", schemas.FEED, 1), f"{scratch}/state", f"{scratch}/ck", learners, 2
+    )
+    feed = spark.createDataFrame([r for f in files for r in f], schemas.FEED)
+    want_late = sorted(r.completion_id for r in feed_ops.replay_lateness(feed, 2).where("late").collect())
+    assert want_late == [20]
+    assert sorted(r.completion_id for r in processor.late_rows(spark).collect()) == want_late
+    assert ("Alice Smith", 3, "2026-06-19") in report_of(processor, spark)
+
+
+def test_period_watermarks_use_earlier_days_only():
+    utc = dt.timezone.utc
+    committed = {D(2026, 6, 18): dt.datetime(2026, 6, 18, tzinfo=utc), D(2026, 6, 19): dt.datetime(2026, 6, 25, tzinfo=utc)}
+    batch = {D(2026, 6, 19): dt.datetime(2026, 6, 30, tzinfo=utc), D(2026, 6, 20): dt.datetime(2026, 6, 19, tzinfo=utc)}
+    marks = feed_replay.period_watermarks(committed, batch, dt.timedelta(days=2))
+    assert marks == {
+        D(2026, 6, 19): dt.datetime(2026, 6, 16, tzinfo=utc),
+        D(2026, 6, 20): dt.datetime(2026, 6, 28, tzinfo=utc),
+    }
+    assert feed_replay.period_watermarks({}, {D(2026, 6, 18): None}, dt.timedelta(days=2)) == {D(2026, 6, 18): None}
