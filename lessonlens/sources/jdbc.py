@@ -28,6 +28,14 @@ from lessonlens.functions.dates import as_date
 from lessonlens.functions.status import counts_as_active
 
 
+# Rows fetched per round trip; some drivers otherwise buffer a whole result set.
+DEFAULT_FETCH_SIZE = "10000"
+
+
+def _props(properties: dict[str, str] | None) -> dict[str, str]:
+    return {"fetchsize": DEFAULT_FETCH_SIZE, **(properties or {})}
+
+
 def _q(name: str, quote: str) -> str:
     return f"{quote}{name}{quote}"
 
@@ -57,7 +65,7 @@ def read_learners_jdbc(
         status = f"CAST({status} AS {status_cast})"
     where = f" WHERE LOWER({status}) = 'active'" if active_only else ""
     query = f"(SELECT {cols} FROM {table}{where}) learners_src"
-    df = _cast(spark.read.jdbc(url, query, properties=properties or {}), schemas.LEARNERS)
+    df = _cast(spark.read.jdbc(url, query, properties=_props(properties)), schemas.LEARNERS)
     if active_only:
         # Databases that compare text with PAD SPACE semantics also return
         # 'active ' here; the exact rule (no trimming) is applied again.
@@ -94,10 +102,10 @@ def read_completions_jdbc(
     cid = _q("completion_id", quote)
     window = f"{day} BETWEEN DATE('{first.isoformat()}') AND DATE('{last.isoformat()}')"
     bounds_query = f"(SELECT MIN({cid}) AS lo, MAX({cid}) AS hi FROM {table} WHERE {window}) bounds"
-    bounds = spark.read.jdbc(url, bounds_query, properties=properties or {}).first()
+    bounds = spark.read.jdbc(url, bounds_query, properties=_props(properties)).first()
     query = f"(SELECT {cols} FROM {table} WHERE {window}) completions_src"
     if bounds is None or bounds[0] is None:
-        df = spark.read.jdbc(url, query, properties=properties or {})
+        df = spark.read.jdbc(url, query, properties=_props(properties))
     else:
         df = spark.read.jdbc(
             url,
@@ -106,6 +114,6 @@ def read_completions_jdbc(
             lowerBound=int(bounds[0]),
             upperBound=int(bounds[1]) + 1,
             numPartitions=num_partitions,
-            properties=properties or {},
+            properties=_props(properties),
         )
     return _cast(df, schemas.COMPLETIONS)
