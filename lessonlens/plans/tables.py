@@ -33,8 +33,13 @@ def ingest_completions(
     files even when one day is much bigger than the rest.
     """
     complete = quarantine_incomplete(export, quarantine_path).dropDuplicates(["completion_id"])
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = complete.repartitionByRange(n, "completion_date", "completion_id")
+    # Without an explicit count, adaptive execution may merge the range
+    # partitions to its advisory size, so small exports do not become many
+    # tiny files.
+    if partitions:
+        laid_out = complete.repartitionByRange(partitions, "completion_date", "completion_id")
+    else:
+        laid_out = complete.repartitionByRange("completion_date", "completion_id")
     write_table(laid_out, table_path, partition_by=["completion_date"])
 
 
@@ -70,9 +75,8 @@ def write_report_days(
     rows = checkpointed(report.where(F.col("Date").isin(wanted)))
     with_rows = {r.Date for r in rows.select("Date").distinct().collect()}
     present = {name.split("=", 1)[1] for name in hadoop_fs.list_dirs(spark, table_path) if name.startswith("Date=")}
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartitionByRange(partitions, "Date", "Name")
+        rows.repartitionByRange("Date", "Name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Date")

@@ -15,22 +15,44 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
+# Settings for very large inputs (tens of terabytes on hundreds of executors).
+# Shuffles start with many partitions and adaptive execution merges them to
+# about 256 MB each, so no partition outgrows executor memory whatever the
+# data size; input splits are 256 MB; a partition is skewed when it is over
+# 5x the median and over 512 MB, and is then split. Broadcasts stay limited
+# to sides measured under 64 MB.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(
     app_name: str = "lessonlens",
     master: str | None = None,
     conf: dict[str, str] | None = None,
+    large_inputs: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``large_inputs`` adds :data:`LARGE_INPUT_CONF`; explicit ``conf`` wins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(LARGE_INPUT_CONF if large_inputs else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -90,10 +90,9 @@ def compact(table: CompletionsTable, target_dir: str) -> CompletionsTable:
     """
     spark = table.spark
     merged = table.merged()
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     target = CompletionsTable(spark, target_dir)
     write_table(
-        merged.repartitionByRange(n, "completion_date", "completion_id"), target.base_path, partition_by=["completion_date"]
+        merged.repartitionByRange("completion_date", "completion_id"), target.base_path, partition_by=["completion_date"]
     )
     return target
 
