@@ -146,3 +146,29 @@ def test_latest_completions_idempotent(edge):
     twice = dedup.latest_completions(once)
     assert sorted(rows(once)) == sorted(rows(twice))
     assert once.where(F.col("completion_id") == 1).count() == 0
+
+
+def test_large_input_profile_gives_the_same_report(spark):
+    from lessonlens import sources
+    from lessonlens.session import LARGE_INPUT_CONF
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+
+    def run():
+        return rows(
+            lesson_report(sources.read_completions(spark, folder), sources.read_learners(spark, folder), "2026-02-01", "2026-04-30")
+        )
+
+    baseline = run()
+    saved = {k: spark.conf.get(k, None) for k in LARGE_INPUT_CONF}
+    try:
+        for key, value in LARGE_INPUT_CONF.items():
+            spark.conf.set(key, value)
+        assert run() == baseline
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
