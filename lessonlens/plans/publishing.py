@@ -273,7 +273,7 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
     raw = spark.read.schema(FILE_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{folder.rstrip('/')}/*.csv")
     return raw.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col(schemas.REPORT_FILE_HEADER[0]).alias("Name"),
         F.col(schemas.REPORT_FILE_HEADER[1]).alias("number_of_lessons_completed"),
         F.col(schemas.REPORT_FILE_HEADER[2]).alias("Date"),
