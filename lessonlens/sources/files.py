@@ -26,9 +26,15 @@ def read_table(
     if file_format == "parquet":
         return reader.parquet(table_path(data_dir, name))
     if file_format == "csv":
-        return reader.options(header=True, escape='"', multiLine=True).csv(
-            f"{data_dir.rstrip('/')}/{name}.csv"
-        )
+        # Blanks are data here (a status of 'active ' does not count as active),
+        # so nothing is trimmed.
+        return reader.options(
+            header=True,
+            escape='"',
+            multiLine=True,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        ).csv(f"{data_dir.rstrip('/')}/{name}.csv")
     raise ValueError(f"unsupported format {file_format!r}")
 
 
