@@ -58,3 +58,33 @@ def test_window_resolution_columns(spark):
         "request_id", requests.publish_key_column(requests.F.col("file_name"), requests.F.col("requested_at")).alias("object_key")
     ).collect()}
     assert keys[1] == "reports/2026-05-09/lesson_completion_report_2026-01-12_2026-01-30.csv"
+
+
+def test_backfill_rows_when_no_request_is_valid(spark, seed):
+    from lessonlens.plans.publishing import REQUESTED_ROWS, requested_rows
+
+    learners, completions = seed
+    ts = dt.datetime(2026, 6, 21, 8, tzinfo=dt.timezone.utc)
+    bad = spark.createDataFrame(
+        [(1, D(2026, 6, 20), "2026-06-20", "2026-06-18", ts), (2, D(2026, 6, 20), "2026/06/18", "2026-06-19", ts)],
+        schemas.REPORT_REQUESTS,
+    )
+    rows = requested_rows(bad, completions, learners)
+    assert rows.schema == REQUESTED_ROWS
+    assert rows.count() == 0
+
+
+def test_backfill_rows_per_request(spark, seed):
+    from lessonlens.plans.publishing import requested_rows
+
+    learners, completions = seed
+    ts = dt.datetime(2026, 6, 21, 8, tzinfo=dt.timezone.utc)
+    reqs = spark.createDataFrame(
+        [(1, D(2026, 6, 20), "2026-06-18", "2026-06-19", ts), (2, D(2026, 6, 20), None, None, ts),
+         (3, D(2026, 6, 20), "2026-06-19", "2026-6-20", ts)],
+        schemas.REPORT_REQUESTS,
+    )
+    got = sorted((r.request_id, r.Name, r.number_of_lessons_completed, r.Date) for r in requested_rows(reqs, completions, learners).collect())
+    assert [g for g in got if g[0] == 2] == [(2, "Daniel Park", 1, "2026-06-20")]
+    assert len([g for g in got if g[0] == 1]) == 7
+    assert len([g for g in got if g[0] == 3]) == 5
