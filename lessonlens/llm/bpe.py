@@ -14,12 +14,12 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lessonlens.llm.common import read_corpus, tokenizer_bytes
@@ -28,6 +28,7 @@ from lessonlens.llm.words import WordTable
 # The published split pattern of the byte-level vocabularies.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_MERGE = np.iinfo(np.int32).max
+SLICE = 500  # texts whose ids are held at a time
 SHORT = 64  # bytes of a word that is merged in an array
 
 
@@ -191,15 +192,30 @@ def decoded(spark: SparkSession, ids: Column, tokenizer: bytes) -> Column:
     return decode(ids)
 
 
+def round_trip(docs: DataFrame, tokenizer: bytes) -> DataFrame:
+    """Encode and decode every text of docs (doc_id, text); return digests of both results.
+
+    Ids and text are hashed where they are made, so only digests leave the task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def digests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = encoder(shared.value)
+        for frame in frames:
+            rows = []
+            for k in range(0, len(frame), SLICE):
+                part = frame.iloc[k : k + SLICE]
+                for doc_id, ids in zip(part["doc_id"], codec.encode(part["text"].tolist()), strict=True):
+                    text = codec.decode(ids).encode()
+                    rows.append((doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInPandas(digests, schema)
+
+
 def document_round_trip(
     spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and text."""
-    content = tokenizer_bytes(tokenizer, tokenizer_dir)
-    ids = read_corpus(spark, data_dir, "documents").select("doc_id", encoded(spark, F.col("text"), content).alias("ids"))
-    return ids.select("doc_id", "ids", decoded(spark, F.col("ids"), content).alias("decoded")).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return round_trip(read_corpus(spark, data_dir, "documents"), tokenizer_bytes(tokenizer, tokenizer_dir))
