@@ -107,13 +107,8 @@ def with_factor(moments: DataFrame, names: list[str]) -> DataFrame:
 def centres(vectors: DataFrame, names: list[str]) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group of vectors (group, names)."""
     medians = vectors.groupBy("group").agg(*(F.percentile_approx(n, 0.5, 1000).alias(f"mean_{n}") for n in names))
-    found = stored(
-        medians.select("*", *(F.lit(float(i == j)).alias(f"factor_{i}_{j}") * (FLOOR[a] if i == j else 0.0)
-                              for i, a in enumerate(names) for j in range(i + 1))).toDF(
-            *medians.columns, *(f"factor_{i}_{j}" for i in range(len(names)) for j in range(i + 1))
-        ),
-        "group-centres",
-    )
+    start = {f"factor_{i}_{j}": F.lit(FLOOR[a] if i == j else 0.0) for i, a in enumerate(names) for j in range(i + 1)}
+    found = stored(medians.withColumns(start), "group-centres")
     for _ in range(STEPS):
         placed = vectors.join(found, "group").select("group", *names, distance(names).alias("d"))
         edge = placed.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
