@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -196,10 +196,14 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-@pandas_udf("string")
-def whole_characters(kept: pd.Series) -> pd.Series:
+def whole_characters(kept: Column) -> Column:
     """Kept bytes as text, without the rest of characters that a cut went through."""
-    return kept.map(lambda x: x.decode(errors="ignore"))
+
+    @pandas_udf("string")
+    def decode(part: pd.Series) -> pd.Series:
+        return part.map(lambda x: x.decode(errors="ignore"))
+
+    return decode(kept)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
