@@ -23,7 +23,7 @@ from lessonlens.llm.shingles import BASE, INVERSE, LETTER, mixed, powers
 from lessonlens.llm.suffix_sort import repeated
 
 GRAM = 16  # bytes of an anchor
-WIDTH = 100  # starts in a block, counted from the anchor
+WIDTH = 100  # most starts in a block, counted from the anchor
 SORTED = 400_000  # bytes sorted together, unless one part is larger
 CROWDED = 5_000  # different blocks in a part, beyond which its strings are counted one by one
 
@@ -45,13 +45,15 @@ def blocks_of(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     ahead = np.minimum.accumulate(padded, axis=1).ravel()[span - 1 : len(grams)]
     behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()[: len(grams) - span + 1]
     anchor = (np.minimum(ahead, behind) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    part = (anchor - np.arange(len(anchor))) // WIDTH
+    width = min(WIDTH, length // 4)
+    part = (anchor - np.arange(len(anchor))) // width
     new = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(part) != 0)) + 1
     first = np.append(0, new)
     count = np.diff(np.append(first, len(anchor)))
     anchor, part = anchor[first], part[first]
     # Bytes that all strings of this part of the anchor's starts have in common.
-    core = mixed(hashed(anchor - part * WIDTH, anchor - part * WIDTH - WIDTH + 1 + length) + part.astype(np.uint64), 12)
+    start = anchor - part * width
+    core = mixed(hashed(start, start - width + 1 + length) + part.astype(np.uint64), 12)
     whole = mixed(hashed(first, first + count - 1 + length) + (anchor - first).astype(np.uint64), 13)
     return first, count, core.view(np.int64), whole.view(np.int64)
 
