@@ -24,19 +24,21 @@ def lag_hours(arrived_at: str = "arrived_at", day: str = "completion_date") -> C
     return (F.unix_micros(F.col(arrived_at)) - start) / F.lit(float(MICROS_PER_HOUR))
 
 
-def merge_records(table: DataFrame, feed: DataFrame) -> DataFrame:
+def merge_records(table: DataFrame, feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """Upsert the feed into the completions table by ``completion_id``.
 
     An id in the feed takes the values of its latest-arrived feed row (even
     nulls); other ids keep their table values, with full repeats collapsed.
     Written as one aggregate over the union, ordered by (source, arrival), so
     it needs a single shuffle by id with a partial step, and merging the same
-    feed again changes nothing.
+    feed again changes nothing. Table rows with an ``arrived_at`` came from the
+    feed and give way to later arrivals only; ``keep_arrival`` returns it.
     """
+    arrived = F.col("arrived_at") if "arrived_at" in table.columns else F.lit(None).cast("timestamp")
     stored = table.select(
         "completion_id",
-        F.lit(0).alias("source"),
-        F.lit(None).cast("timestamp").alias("arrived_at"),
+        arrived.isNotNull().cast("int").alias("source"),
+        arrived.alias("arrived_at"),
         *RECORD_VALUES,
     )
     landed = feed.select("completion_id", F.lit(1).alias("source"), "arrived_at", *RECORD_VALUES)
@@ -45,7 +47,7 @@ def merge_records(table: DataFrame, feed: DataFrame) -> DataFrame:
         stored.unionByName(landed)
         .groupBy("completion_id")
         .agg(latest)
-        .select("completion_id", *[F.col(f"v.{c}").alias(c) for c in RECORD_VALUES])
+        .select("completion_id", *[F.col(f"v.{c}").alias(c) for c in (*RECORD_VALUES, *["arrived_at"][: int(keep_arrival)])])
     )
 
 

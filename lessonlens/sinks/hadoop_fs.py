@@ -7,6 +7,8 @@ scheme Spark can write (``file://``, ``hdfs://``, ``s3a://``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,16 +27,28 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def copy_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file, replacing ``dst`` if it exists."""
+    """Copy one file, replacing ``dst`` if it exists.
+
+    The copy is written under a temporary name beside ``dst`` and renamed when
+    complete, so ``dst`` never holds half a file.
+    """
     jvm = spark.sparkContext._jvm
     src_fs, src_path, conf = _fs(spark, src)
     dst_fs, dst_path, _ = _fs(spark, dst)
     dst_fs.mkdirs(dst_path.getParent())
-    ok = jvm.org.apache.hadoop.fs.FileUtil.copy(
-        src_fs, src_path, dst_fs, dst_path, False, True, conf
-    )
-    if not ok:
+    part = jvm.org.apache.hadoop.fs.Path(dst_path.getParent(), f".{dst_path.getName()}.{uuid.uuid4().hex}")
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, part, False, True, conf):
         raise OSError(f"could not copy {src} to {dst}")
+    if not dst_fs.rename(part, dst_path):  # some filesystems do not rename onto a file
+        dst_fs.delete(dst_path, False)
+        if not dst_fs.rename(part, dst_path):
+            raise OSError(f"could not move the copy of {src} to {dst}")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that says a step is finished."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.create(hpath, True).close()
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:

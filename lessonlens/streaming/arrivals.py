@@ -1,9 +1,8 @@
 """Monitoring the landing feed: rows and distinct record ids per hour of arrival.
 
-A windowed streaming aggregation counts rows per (hour, record id); its
-state is evicted once the watermark on ``arrived_at`` passes the hour. Update
-mode emits the touched cells each batch and ``foreachBatch`` upserts them, so
-an hour's totals are the sum and the number of its cells.
+Every micro-batch writes its own counts per (hour, record id) to a log, and
+reading sums the log. No state is held and no watermark applies, so a row
+counts however long after newer ones it lands.
 """
 
 from __future__ import annotations
@@ -24,11 +23,10 @@ CELLS = T.StructType(
 )
 
 
-def hourly_cells(feed_stream: DataFrame, delay: str = "1 day") -> DataFrame:
+def hourly_cells(feed: DataFrame) -> DataFrame:
     """Rows per UTC hour of arrival and record id (hours aligned to the epoch, so to UTC)."""
     return (
-        feed_stream.withWatermark("arrived_at", delay)
-        .groupBy(F.window("arrived_at", "1 hour"), "completion_id")
+        feed.groupBy(F.window("arrived_at", "1 hour"), "completion_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("window.start").alias("window_start"), "completion_id", "n")
     )
@@ -39,17 +37,18 @@ class HourlyArrivals:
         self.table_dir = table_dir.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        logs.write_batch(batch, f"{self.table_dir}/cells", batch_id)
+        logs.write_batch(hourly_cells(batch), f"{self.table_dir}/cells", batch_id)
 
     def per_hour(self, spark: SparkSession) -> DataFrame:
         cells = logs.read_log(spark, f"{self.table_dir}/cells", CELLS)
-        latest = cells.groupBy("window_start", "completion_id").agg(F.max_by("n", logs.BATCH).alias("n"))
-        return latest.groupBy("window_start").agg(
+        ids = cells.groupBy("window_start", "completion_id").agg(F.sum("n").alias("n"))
+        return ids.groupBy("window_start").agg(
             F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_ids")
         )
 
 
-def stream_hourly_arrivals(feed_stream: DataFrame, table_dir: str, checkpoint_dir: str, delay: str = "1 day") -> HourlyArrivals:
+def stream_hourly_arrivals(feed_stream: DataFrame, table_dir: str, checkpoint_dir: str) -> HourlyArrivals:
+    """Count everything that has landed, then stop (restartable)."""
     sink = HourlyArrivals(table_dir)
-    run_to_end(hourly_cells(feed_stream, delay).writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+    run_to_end(feed_stream.writeStream.foreachBatch(sink), checkpoint_dir)
     return sink

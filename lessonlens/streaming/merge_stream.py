@@ -42,12 +42,18 @@ class CompletionsTable:
         return f"{self.table_dir}/updates"
 
     def create(self, export: DataFrame) -> None:
-        """Lay out the export by day, full repeats collapsed (once per table)."""
-        if not hadoop_fs.exists(self.spark, self.base_path):
-            write_table(dedup.distinct_rows(export), self.base_path, partition_by=["completion_date"])
+        """Lay out the export by day, full repeats collapsed (once per table).
+
+        The mark of a finished write decides, so an interrupted load is written
+        again. Rows are arranged by day first, so each day gets few files.
+        """
+        if not hadoop_fs.exists(self.spark, f"{self.base_path}/_SUCCESS"):
+            rows = dedup.distinct_rows(export).repartitionByRange("completion_date", "completion_id")
+            write_table(rows, self.base_path, partition_by=["completion_date"])
 
     def base(self) -> DataFrame:
-        return self.spark.read.schema(schemas.COMPLETIONS).parquet(self.base_path)
+        """Rows of the base; ``arrived_at`` is null for those of the export."""
+        return self.spark.read.schema(schemas.FEED).parquet(self.base_path).select(*schemas.FEED.fieldNames())
 
     def updates(self, before: int | None = None) -> DataFrame:
         return logs.read_log(self.spark, self.updates_path, schemas.FEED, before=before)
@@ -58,7 +64,11 @@ class CompletionsTable:
         return newest
 
     def merged(
-        self, before: int | None = None, days: list[dt.date] | None = None, ids: DataFrame | None = None
+        self,
+        before: int | None = None,
+        days: list[dt.date] | None = None,
+        ids: DataFrame | None = None,
+        keep_arrival: bool = False,
     ) -> DataFrame:
         """The table as of the start of batch ``before`` (all batches if None).
 
@@ -74,7 +84,7 @@ class CompletionsTable:
         if ids is not None:
             base = base.join(ids, "completion_id", "left_semi")
             updates = updates.join(ids, "completion_id", "left_semi")
-        merged = feed_ops.merge_records(base, updates)
+        merged = feed_ops.merge_records(base, updates, keep_arrival)
         if days is not None:
             merged = merged.where(F.col("completion_date").isin(days))
         return merged
@@ -89,7 +99,7 @@ def compact(table: CompletionsTable, target_dir: str) -> CompletionsTable:
     as it is, to be dropped by whoever owns it once readers have moved.
     """
     spark = table.spark
-    merged = table.merged()
+    merged = table.merged(keep_arrival=True)  # an older delivery may still land
     target = CompletionsTable(spark, target_dir)
     write_table(
         merged.repartitionByRange("completion_date", "completion_id"), target.base_path, partition_by=["completion_date"]
@@ -150,9 +160,11 @@ def stream_report_refresh(
     span: tuple[dt.date, dt.date],
 ) -> None:
     """Keep the report table current as feed records land (restartable)."""
-    if not hadoop_fs.exists(table.spark, report_path):
+    filled = f"{checkpoint_dir.rstrip('/')}-report-filled"  # day overwrites leave no mark of their own
+    if not hadoop_fs.exists(table.spark, filled):
         report = lesson_report(table.merged(), learners, span[0], span[1], ordered=False)
         write_report_days(table.spark, report, report_path, span_days(*span))
+        hadoop_fs.mark(table.spark, filled)
     run_to_end(
         feed_stream.writeStream.foreachBatch(ReportRefresher(table, learners, report_path, span)), checkpoint_dir
     )

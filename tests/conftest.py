@@ -41,35 +41,26 @@ def scratch():
 
 D = dt.date
 
-# A small made-up directory and completions log: five learners over three days,
-# with several lessons a day, a repeat on another day, a duplicate and an inactive learner.
+# Made up for the tests: three days with a day's count above one, one lesson recorded
+# twice on a day and one repeated on the next, a learner who left, and a single row on the last day.
 SEED_LEARNERS = [
-    (1, "Alice Smith", "active"),
-    (2, "Bob Jones", "active"),
-    (3, "Carmen Lee", "inactive"),
-    (4, "Daniel Park", "active"),
-    (5, "Emily Wu", "active"),
+    (11, "Noor Haddad", "active"),
+    (12, "Ivo Brandt", "active"),
+    (13, "Ruth Okafor", "left"),
+    (14, "Mila Sørensen", "Active"),
 ]
 SEED_COMPLETIONS = [
-    (1, 1, 101, D(2026, 6, 18)),
-    (2, 1, 102, D(2026, 6, 18)),
-    (3, 1, 103, D(2026, 6, 18)),
-    (4, 1, 101, D(2026, 6, 19)),
-    (5, 1, 104, D(2026, 6, 19)),
-    (6, 2, 201, D(2026, 6, 18)),
-    (7, 2, 202, D(2026, 6, 19)),
-    (8, 2, 202, D(2026, 6, 19)),
-    (9, 2, 203, D(2026, 6, 19)),
-    (10, 3, 301, D(2026, 6, 18)),
-    (11, 3, 302, D(2026, 6, 19)),
-    (12, 4, 401, D(2026, 6, 18)),
-    (13, 4, 402, D(2026, 6, 19)),
-    (14, 4, 403, D(2026, 6, 20)),
-    (15, 5, 501, D(2026, 6, 19)),
-    (16, 5, 502, D(2026, 6, 19)),
-    (17, 5, 503, D(2026, 6, 19)),
-    (18, 5, 504, D(2026, 6, 19)),
-    (19, 5, 505, D(2026, 6, 19)),
+    (1, 11, 1, D(2026, 3, 9)),
+    (2, 12, 1, D(2026, 3, 9)),
+    (3, 12, 2, D(2026, 3, 9)),
+    (4, 13, 1, D(2026, 3, 9)),
+    (5, 11, 2, D(2026, 3, 10)),
+    (6, 11, 2, D(2026, 3, 10)),
+    (7, 14, 5, D(2026, 3, 10)),
+    (8, 14, 6, D(2026, 3, 10)),
+    (9, 12, 1, D(2026, 3, 10)),
+    (10, 13, 2, D(2026, 3, 10)),
+    (11, 12, 3, D(2026, 3, 11)),
 ]
 
 # Made-up edge cases: namesakes, case and blanks in status, odd names, unknown ids.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import collections
 import random
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import example, given, HealthCheck, settings
 from hypothesis import strategies as st
 
 from lessonlens import schemas
@@ -40,7 +41,7 @@ def tables(spark, learners, completions):
 
 
 def as_set(df):
-    return sorted(tuple(r) for r in df.collect())
+    return collections.Counter(tuple(r) for r in df.collect())
 
 
 @SETTINGS
@@ -58,7 +59,7 @@ def test_repeats_and_order_do_not_change_the_report(spark, learners, completions
 def test_range_is_union_of_days_and_dedup_is_idempotent(spark, learners, completions):
     lrn, cmp = tables(spark, learners, completions)
     whole = as_set(lesson_report(cmp, lrn, DAYS[0], DAYS[-1]))
-    days = sorted(r for d in DAYS for r in as_set(lesson_report(cmp, lrn, d, d)))
+    days = sum((as_set(lesson_report(cmp, lrn, d, d)) for d in DAYS), collections.Counter())
     assert whole == days
     once = dedup.latest_completions(cmp)
     assert as_set(once) == as_set(dedup.latest_completions(once))
@@ -66,6 +67,7 @@ def test_range_is_union_of_days_and_dedup_is_idempotent(spark, learners, complet
 
 @SETTINGS
 @given(learners=learner_rows, completions=completion_rows)
+@example(learners=[("Ann", "active"), (None, "active")], completions=[(1, 1, DAYS[0]), (2, 1, DAYS[0])])
 def test_report_table_equals_range_report(spark, learners, completions):
     import tempfile
 

@@ -30,37 +30,33 @@ def rows(df):
 
 def test_seed_report_in_order(seed):
     learners, completions = seed
-    report = lesson_report(completions, learners, "2026-06-18", "2026-06-20")
+    report = lesson_report(completions, learners, "2026-03-09", "2026-03-11")
     assert report.columns == ["Name", "number_of_lessons_completed", "Date"]
     assert rows(report) == [
-        ("Alice Smith", 3, "2026-06-18"),
-        ("Bob Jones", 1, "2026-06-18"),
-        ("Daniel Park", 1, "2026-06-18"),
-        ("Alice Smith", 2, "2026-06-19"),
-        ("Bob Jones", 2, "2026-06-19"),
-        ("Daniel Park", 1, "2026-06-19"),
-        ("Emily Wu", 5, "2026-06-19"),
-        ("Daniel Park", 1, "2026-06-20"),
+        ("Ivo Brandt", 2, "2026-03-09"),
+        ("Noor Haddad", 1, "2026-03-09"),
+        ("Ivo Brandt", 1, "2026-03-10"),
+        ("Mila Sørensen", 2, "2026-03-10"),
+        ("Noor Haddad", 1, "2026-03-10"),
+        ("Ivo Brandt", 1, "2026-03-11"),
     ]
 
 
 def test_seed_single_day(seed):
     learners, completions = seed
-    assert rows(lesson_report(completions, learners, D(2026, 6, 19), D(2026, 6, 19))) == [
-        ("Alice Smith", 2, "2026-06-19"),
-        ("Bob Jones", 2, "2026-06-19"),
-        ("Daniel Park", 1, "2026-06-19"),
-        ("Emily Wu", 5, "2026-06-19"),
+    assert rows(lesson_report(completions, learners, D(2026, 3, 9), D(2026, 3, 9))) == [
+        ("Ivo Brandt", 2, "2026-03-09"),
+        ("Noor Haddad", 1, "2026-03-09"),
     ]
 
 
 def test_seed_steps(seed):
     learners, completions = seed
     active = filters.active_learners(learners)
-    assert active.count() == 4
-    assert joins.of_learners(completions, active).count() == 17
+    assert active.count() == 3
+    assert joins.of_learners(completions, active).count() == 9
     latest = dedup.latest_completions(completions)
-    assert sorted(r.completion_id for r in latest.collect()) == [i for i in range(1, 20) if i != 7]
+    assert sorted(r.completion_id for r in latest.collect()) == [i for i in range(1, 12) if i != 5]
 
 
 def test_empty_range_keeps_schema(seed):

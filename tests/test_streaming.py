@@ -51,10 +51,10 @@ def seed_feed() -> list[list[tuple]]:
         by_day[day].append((cid, uid, lid, day, at(day)))
     days = [by_day[d] for d in sorted(by_day)]
     stragglers = [
-        (20, 1, 999, D(2026, 6, 18), at(D(2026, 6, 21))),
-        (21, 4, 403, D(2026, 6, 20), at(D(2026, 6, 21), 10)),
-        (22, 4, 404, D(2026, 6, 20), at(D(2026, 6, 21), 11)),
-        (23, 1, 998, D(2026, 6, 19), at(D(2026, 6, 21), 12)),
+        (20, 11, 999, D(2026, 3, 9), at(D(2026, 3, 12))),
+        (21, 12, 3, D(2026, 3, 11), at(D(2026, 3, 12), 10)),
+        (22, 12, 4, D(2026, 3, 11), at(D(2026, 3, 12), 11)),
+        (23, 11, 998, D(2026, 3, 10), at(D(2026, 3, 12), 12)),
     ]
     return days + [stragglers]
 
@@ -70,22 +70,22 @@ def test_late_and_repeated_rows(spark, scratch, files_per_batch):
     stream = landing_stream(spark, f"{scratch}/landing", schemas.FEED, files_per_batch)
     processor = feed_replay.replay_feed(stream, f"{scratch}/state", f"{scratch}/ck", learners, 2)
     got = report_of(processor, spark)
-    assert ("Daniel Park", 2, "2026-06-20") in got
-    assert ("Alice Smith", 3, "2026-06-19") in got
-    assert ("Alice Smith", 3, "2026-06-18") in got
+    assert ("Ivo Brandt", 2, "2026-03-11") in got
+    assert ("Noor Haddad", 2, "2026-03-10") in got
+    assert ("Noor Haddad", 1, "2026-03-09") in got
     late = processor.late_rows(spark).collect()
-    assert [(r.completion_id, r.watermark) for r in late] == [(20, dt.datetime(2026, 6, 18))]
+    assert [(r.completion_id, r.watermark) for r in late] == [(20, dt.datetime(2026, 3, 9))]
     kept = processor.kept_rows(spark)
     assert kept.where("completion_id = 21").count() == 0
-    # 18 distinct seed keys (inactive learners included) plus ids 22 and 23.
-    assert kept.count() == 18 + 2
+    # 10 distinct seed keys (inactive learners included) plus ids 22 and 23.
+    assert kept.count() == 10 + 2
     per_day = {r.completion_date: r.learners for r in processor.learners_per_day(spark).collect()}
-    assert per_day == {D(2026, 6, 18): 3, D(2026, 6, 19): 4, D(2026, 6, 20): 1}
+    assert per_day == {D(2026, 3, 9): 2, D(2026, 3, 10): 3, D(2026, 3, 11): 1}
 
 
 def test_matches_batch_rule_and_null_user_moves_watermark(spark, scratch):
     files = seed_feed()
-    files[2] = files[2] + [(30, None, 1, D(2026, 6, 30), at(D(2026, 6, 20), 12)), (31, 5, 1, None, at(D(2026, 6, 20), 13))]
+    files[2] = files[2] + [(30, None, 1, D(2026, 3, 21), at(D(2026, 3, 11), 12)), (31, 14, 1, None, at(D(2026, 3, 11), 13))]
     land(f"{scratch}/landing", files, schemas.FEED)
     learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
     stream = landing_stream(spark, f"{scratch}/landing", schemas.FEED, 2)
@@ -120,20 +120,20 @@ def test_restart_continues_without_double_counting(spark, scratch):
 def test_live_directory_counts(spark, scratch):
     land(f"{scratch}/landing", seed_feed(), schemas.FEED)
     learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
-    # Emily Wu is renamed on 06-19 after her rows arrived; Carmen becomes active on 06-19 early.
+    # Mila is renamed on 03-10 after their rows arrived; Ruth comes back early on that day.
     changes = spark.createDataFrame(
         [
-            (5, "Emily Wu-Lo", "active", dt.datetime(2026, 6, 19, 20, tzinfo=dt.timezone.utc)),
-            (3, "Carmen Lee", "ACTIVE", dt.datetime(2026, 6, 19, 1, tzinfo=dt.timezone.utc)),
+            (14, "Mila Falk", "active", dt.datetime(2026, 3, 10, 20, tzinfo=dt.timezone.utc)),
+            (13, "Ruth Okafor", "ACTIVE", dt.datetime(2026, 3, 10, 1, tzinfo=dt.timezone.utc)),
         ],
         schemas.LEARNER_CHANGES,
     )
     stream = landing_stream(spark, f"{scratch}/landing", schemas.FEED, 1)
     processor = feed_replay.replay_feed(stream, f"{scratch}/state", f"{scratch}/ck", learners, 2, changes)
     got = sorted(tuple(r) for r in processor.live_counts(spark).collect())
-    assert ("Emily Wu-Lo", 5, "2026-06-19") in got
-    assert ("Carmen Lee", 1, "2026-06-19") in got
-    assert not any(r[0] == "Carmen Lee" and r[2] == "2026-06-18" for r in got)
+    assert ("Mila Falk", 2, "2026-03-10") in got
+    assert ("Ruth Okafor", 1, "2026-03-10") in got
+    assert not any(r[0] == "Ruth Okafor" and r[2] == "2026-03-09" for r in got)
 
 
 def test_directory_stream_ignores_older_changes(spark, scratch):
@@ -142,8 +142,8 @@ def test_directory_stream_ignores_older_changes(spark, scratch):
         return dt.datetime(2026, 6, d, h, tzinfo=dt.timezone.utc)
 
     newest_first = [
-        [(1, "Alice New", "active", t(20, 9)), (6, "Fay", None, t(20, 10))],
-        [(1, "Alice Old", "inactive", t(19, 9)), (1, "Alice Old", "inactive", t(19, 9)), (2, "Bob", "", t(18, 9))],
+        [(1, "Ada New", "active", t(20, 9)), (6, "Fay", None, t(20, 10))],
+        [(1, "Ada Old", "inactive", t(19, 9)), (1, "Ada Old", "inactive", t(19, 9)), (2, "Bo", "", t(18, 9))],
     ]
     land(f"{scratch}/landing", newest_first, schemas.LEARNER_CHANGES)
     stream = landing_stream(spark, f"{scratch}/landing", schemas.LEARNER_CHANGES, 1)
@@ -151,18 +151,18 @@ def test_directory_stream_ignores_older_changes(spark, scratch):
     got = sorted(tuple(r) for r in sink.current(spark, learners).collect())
     changes = spark.createDataFrame([r for f in newest_first for r in f], schemas.LEARNER_CHANGES)
     assert got == sorted(tuple(r) for r in directory.current_directory(learners, changes).collect())
-    assert (1, "Alice New", "active") in got and (6, "Fay", None) in got
+    assert (1, "Ada New", "active") in got and (6, "Fay", None) in got
 
 
 def test_feed_merge_and_report_refresh(spark, scratch):
     learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
     base = spark.createDataFrame(SEED_COMPLETIONS + SEED_COMPLETIONS[:2], schemas.COMPLETIONS)
     files = [
-        [(4, 1, 101, D(2026, 6, 20), at(D(2026, 6, 20))), (40, 2, 777, D(2026, 6, 18), at(D(2026, 6, 20)))],
-        [(4, 1, 105, D(2026, 6, 19), at(D(2026, 6, 22))), (41, None, 1, D(2026, 6, 19), at(D(2026, 6, 22)))],
+        [(5, 11, 2, D(2026, 3, 11), at(D(2026, 3, 11))), (40, 12, 777, D(2026, 3, 9), at(D(2026, 3, 11)))],
+        [(5, 11, 9, D(2026, 3, 10), at(D(2026, 3, 13))), (41, None, 1, D(2026, 3, 10), at(D(2026, 3, 13)))],
     ]
     land(f"{scratch}/landing", files, schemas.FEED)
-    span = (D(2026, 6, 18), D(2026, 6, 20))
+    span = (D(2026, 3, 9), D(2026, 3, 11))
     table = merge_stream.CompletionsTable(spark, f"{scratch}/completions")
     table.create(base)
     merge_stream.stream_report_refresh(
@@ -174,7 +174,7 @@ def test_feed_merge_and_report_refresh(spark, scratch):
     got = sorted(tuple(r) for r in read_table(spark, f"{scratch}/report", schemas.REPORT).collect())
     want = sorted(tuple(r) for r in lesson_report(merged, learners, *span, ordered=False).collect())
     assert got == want
-    assert ("Bob Jones", 2, "2026-06-18") in got and ("Alice Smith", 2, "2026-06-19") in got
+    assert ("Ivo Brandt", 3, "2026-03-09") in got and ("Noor Haddad", 2, "2026-03-10") in got
 
 
 def test_hourly_arrivals(spark, scratch):
@@ -184,6 +184,7 @@ def test_hourly_arrivals(spark, scratch):
     files = [
         [(1, 1, 1, D(2026, 6, 18), h(18, 9)), (1, 1, 1, D(2026, 6, 18), h(18, 9, 30)), (2, 1, 2, D(2026, 6, 18), h(18, 9, 59))],
         [(1, 1, 1, D(2026, 6, 18), h(19, 0)), (3, 2, 2, D(2026, 6, 19), h(19, 10))],
+        [(4, 1, 1, D(2026, 6, 15), h(15, 7))],  # lands days behind the others
     ]
     land(f"{scratch}/landing", files, schemas.FEED)
     sink = arrivals.stream_hourly_arrivals(
@@ -193,7 +194,7 @@ def test_hourly_arrivals(spark, scratch):
     def naive(d, hh):
         return dt.datetime(2026, 6, d, hh)
 
-    assert got == [(naive(18, 9), 3, 2), (naive(19, 0), 1, 1), (naive(19, 10), 1, 1)]
+    assert got == [(naive(15, 7), 1, 1), (naive(18, 9), 3, 2), (naive(19, 0), 1, 1), (naive(19, 10), 1, 1)]
 
 
 def test_compaction_keeps_the_merged_view(spark, scratch):
@@ -209,14 +210,34 @@ def test_compaction_keeps_the_merged_view(spark, scratch):
     compacted = merge_stream.compact(table, f"{scratch}/compacted")
     assert compacted.updates().count() == 0
     assert sorted(map(tuple, compacted.merged().collect())) == sorted(map(tuple, table.merged().collect()))
-    assert (4, 1, 106, D(2026, 6, 21)) in [tuple(r) for r in compacted.base().collect()]
+    assert (4, 1, 106, D(2026, 6, 21)) in [tuple(r)[:4] for r in compacted.base().collect()]
+    # An older delivery that lands after the compaction changes nothing.
+    compacted.write_updates(spark.createDataFrame([(4, 1, 105, D(2026, 6, 19), at(D(2026, 6, 21)))], schemas.FEED), 0)
+    assert (4, 1, 106, D(2026, 6, 21)) in [tuple(r) for r in compacted.merged().collect()]
+
+
+def test_interrupted_first_loads_are_repeated(spark, scratch):
+    """A half-written base and report, as a stopped job leaves them, are written again."""
+    learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
+    base = spark.createDataFrame(SEED_COMPLETIONS, schemas.COMPLETIONS)
+    os.makedirs(f"{scratch}/completions/base")
+    os.makedirs(f"{scratch}/report")
+    land(f"{scratch}/landing", [[(40, 12, 777, D(2026, 3, 9), at(D(2026, 3, 11)))]], schemas.FEED)
+    table = merge_stream.CompletionsTable(spark, f"{scratch}/completions")
+    table.create(base)
+    span = (D(2026, 3, 9), D(2026, 3, 11))
+    stream = landing_stream(spark, f"{scratch}/landing", schemas.FEED, 1)
+    merge_stream.stream_report_refresh(stream, table, learners, f"{scratch}/report", f"{scratch}/ck", span)
+    assert table.merged().count() == len(SEED_COMPLETIONS) + 1
+    got = sorted(tuple(r) for r in read_table(spark, f"{scratch}/report", schemas.REPORT).collect())
+    assert got == sorted(tuple(r) for r in lesson_report(table.merged(), learners, *span, ordered=False).collect())
 
 
 def test_a_day_split_across_batches_keeps_one_watermark(spark, scratch):
     files = seed_feed()
     last_day = files[-1]
     # The last arrival day lands as two files; its first half holds a far-future day.
-    first_half = last_day[:2] + [(24, 5, 1, D(2026, 6, 30), at(D(2026, 6, 21), 8))]
+    first_half = last_day[:2] + [(24, 14, 1, D(2026, 3, 21), at(D(2026, 3, 12), 8))]
     files = files[:-1] + [first_half, last_day[2:]]
     land(f"{scratch}/landing", files, schemas.FEED)
     learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
@@ -227,7 +248,7 @@ def test_a_day_split_across_batches_keeps_one_watermark(spark, scratch):
     want_late = sorted(r.completion_id for r in feed_ops.replay_lateness(feed, 2).where("late").collect())
     assert want_late == [20]
     assert sorted(r.completion_id for r in processor.late_rows(spark).collect()) == want_late
-    assert ("Alice Smith", 3, "2026-06-19") in report_of(processor, spark)
+    assert ("Noor Haddad", 2, "2026-03-10") in report_of(processor, spark)
 
 
 def test_period_watermarks_use_earlier_days_only():
