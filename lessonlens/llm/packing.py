@@ -25,6 +25,7 @@ from lessonlens.llm.common import read_corpus, stored, tokenizer_bytes
 from lessonlens.llm.words import WordTable
 
 WINDOW = 4096
+SLICE = 1_000  # texts whose ids are held at a time
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -87,7 +88,7 @@ def token_line(docs: DataFrame, tokenizer: bytes, end_id: int) -> DataFrame:
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, at = TaskContext.get().partitionId(), 0
-        for frame in frames:
+        for frame in (f.iloc[k : k + SLICE] for f in frames for k in range(0, len(f), SLICE)):
             ids = [x + end for x in encoder(shared.value).table.fold(frame["text"])]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             yield pd.DataFrame(

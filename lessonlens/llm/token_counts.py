@@ -29,7 +29,7 @@ from lessonlens.llm.common import read_corpus, tokenizer_bytes
 from lessonlens.llm.words import BOUNDARY, WordTable
 
 CHUNK = 250_000  # characters
-STATES = 300_000  # states kept before the table is started anew
+STATES = 150_000  # states kept before the table is started anew
 
 
 class Transducer:

@@ -30,7 +30,7 @@ class WordTable:
     a space before them.
     """
 
-    def __init__(self, learn: Callable[[list], Iterable], join: Callable, limit: int = 300_000):
+    def __init__(self, learn: Callable[[list], Iterable], join: Callable, limit: int = 200_000):
         self.learn, self.join, self.limit, self.known = learn, join, limit, {}
 
     def add(self, words: set) -> None:
