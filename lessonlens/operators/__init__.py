@@ -3,6 +3,9 @@
 from lessonlens.operators.counting import (
     as_report,
     base_completions,
+    distinct_completions,
+    learner_day_counts,
+    lessons_per_day,
     name_day_counts,
     order_report,
 )
@@ -22,10 +25,13 @@ __all__ = [
     "base_completions",
     "complete_completions",
     "completions_in_range",
+    "distinct_completions",
     "distinct_rows",
     "invalid_completions",
     "latest_by",
     "latest_completions",
+    "learner_day_counts",
+    "lessons_per_day",
     "name_day_counts",
     "not_in_directory",
     "of_learners",

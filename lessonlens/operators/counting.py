@@ -17,6 +17,18 @@ from lessonlens.operators.filters import active_learners, completions_in_range
 from lessonlens.operators.joins import with_names
 
 
+def distinct_completions(
+    completions: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """Distinct ``(user_id, lesson_id, completion_date)`` in the range, learners known or not.
+
+    The range and not-null filters reach the scan. Repeats are removed on the
+    whole key before any join, so one learner's rows spread over all tasks.
+    """
+    in_range = completions_in_range(completions, start, end).where(F.col("user_id").isNotNull())
+    return in_range.select("user_id", "lesson_id", "completion_date").distinct()
+
+
 def base_completions(
     completions: DataFrame,
     learners: DataFrame,
@@ -25,30 +37,36 @@ def base_completions(
 ) -> DataFrame:
     """Distinct ``(user_id, user_name, lesson_id, completion_date)`` of active learners.
 
-    The range and not-null filters reach the scan; the join to active learners
-    runs before the deduplication, so inactive and unknown learners' rows never
-    reach the shuffle. ``user_name`` is a function of ``user_id``, so keeping it
-    in the distinct key does not change the count.
+    For results that need single lessons. Nothing after the join relies on its
+    partitioning by learner, so adaptive execution may split a skewed one.
     """
-    in_range = completions_in_range(completions, start, end).where(
-        F.col("user_id").isNotNull()
-    )
-    named = with_names(
-        in_range.select("user_id", "lesson_id", "completion_date"),
-        active_learners(learners),
-    )
-    return named.select("user_id", "user_name", "lesson_id", "completion_date").distinct()
+    named = with_names(distinct_completions(completions, start, end), active_learners(learners))
+    return named.select("user_id", "user_name", "lesson_id", "completion_date")
 
 
-def name_day_counts(base: DataFrame) -> DataFrame:
-    """Lessons per exact name and day: ``user_name, completion_date, lessons``.
+def lessons_per_day(keys: DataFrame) -> DataFrame:
+    """Distinct completions counted per learner and day: ``user_id, completion_date, lessons``."""
+    return keys.groupBy("user_id", "completion_date").agg(F.count(F.lit(1)).alias("lessons"))
 
-    A partial count before the shuffle sends at most one row per name and day
-    from each task, however active a single learner is.
+
+def learner_day_counts(
+    completions: DataFrame,
+    learners: DataFrame,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+) -> DataFrame:
+    """Lessons per active learner and day: ``user_id, completion_date, lessons, user_name``.
+
+    Names join after counting, so even a login shared by thousands of people
+    brings one row per day to the join.
     """
-    return base.groupBy("user_name", "completion_date").agg(
-        F.count(F.lit(1)).alias("lessons")
-    )
+    counts = lessons_per_day(distinct_completions(completions, start, end))
+    return with_names(counts, active_learners(learners))
+
+
+def name_day_counts(learner_days: DataFrame) -> DataFrame:
+    """Lessons per exact name and day, summed over the learners of that name."""
+    return learner_days.groupBy("user_name", "completion_date").agg(F.sum("lessons").alias("lessons"))
 
 
 def as_report(counts: DataFrame) -> DataFrame:

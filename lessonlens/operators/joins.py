@@ -4,8 +4,10 @@ Learner ids are unique in the directory, so every join here is many-to-one
 and never multiplies completion rows. The directory side is left to the
 optimizer: it is broadcast when its measured or estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks that
-from runtime sizes), and otherwise both sides are shuffled by ``user_id``
-with adaptive skew-join splitting for very active ids such as shared logins.
+from runtime sizes), and otherwise both sides are shuffled by ``user_id``.
+Adaptive execution splits a very active id, such as a shared login, only if no
+later step relies on that partitioning. Jobs that count therefore aggregate per
+learner and day first and join afterwards.
 Ids are never gathered on the driver.
 """
 

@@ -51,7 +51,7 @@ def approx_daily_count_quantiles(
 ) -> DataFrame:
     """Per day: report rows and approximate median and 90th percentile of their counts."""
     counts = counting.name_day_counts(
-        counting.base_completions(
+        counting.learner_day_counts(
             sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), start, end
         )
     )

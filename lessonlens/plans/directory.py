@@ -143,21 +143,13 @@ def point_in_time_report(
 ) -> DataFrame:
     """Report rows judging each day by the learner's name and status at that day's end.
 
-    Completions are first reduced to distinct (learner, lesson, day); the as-of
-    lookup runs on distinct (learner, day) pairs only, and its result joins
-    back on that composite key, which spreads a very active learner's rows
-    over many days.
+    Completions are first counted per learner and day; the as-of lookup runs on
+    these pairs, and its result joins back on the same composite key.
     """
-    base = (
-        filters.completions_in_range(completions, start, end)
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", "lesson_id", "completion_date")
-        .distinct()
-    )
-    user_days = base.select("user_id", "completion_date").distinct()
-    states = directory.state_by_day(directory.versions(learners, changes), user_days)
+    days = counting.lessons_per_day(counting.distinct_completions(completions, start, end))
+    states = directory.state_by_day(directory.versions(learners, changes), days)
     active_states = states.where(counts_as_active("active_status")).drop("active_status")
-    judged = base.join(active_states, ["user_id", "completion_date"])
+    judged = days.join(active_states, ["user_id", "completion_date"])
     return counting.as_report(counting.name_day_counts(judged))
 
 
@@ -198,16 +190,13 @@ def stale_report_days(
     """Days whose report changes once the change log is applied, with what changes."""
     learners = sources.read_learners(spark, data_dir)
     current = directory.current_directory(learners, sources.read_changes(spark, data_dir))
-    # The deduplicated keys are the same subtree on both sides, so Spark reuses
-    # its shuffle: the completions are scanned and deduplicated once.
-    keys = (
-        filters.completions_in_range(sources.read_completions(spark, data_dir), start, end)
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", "lesson_id", "completion_date")
-        .distinct()
+    # The counts per learner and day are the same subtree on both sides, so Spark
+    # reuses their shuffle: the completions are scanned and deduplicated once.
+    days = counting.lessons_per_day(
+        counting.distinct_completions(sources.read_completions(spark, data_dir), start, end)
     )
-    old = counting.name_day_counts(keys.join(filters.active_learners(learners), "user_id")).alias("o")
-    new = counting.name_day_counts(keys.join(filters.active_learners(current), "user_id")).alias("n")
+    old = counting.name_day_counts(days.join(filters.active_learners(learners), "user_id")).alias("o")
+    new = counting.name_day_counts(days.join(filters.active_learners(current), "user_id")).alias("n")
     cond = F.col("o.user_name").eqNullSafe(F.col("n.user_name")) & (
         F.col("o.completion_date") == F.col("n.completion_date")
     )
@@ -297,13 +286,12 @@ def excluded_status_completions(spark: SparkSession, data_dir: str) -> DataFrame
     learners = sources.read_learners(spark, data_dir)
     excluded = learners.where(~counts_as_active("active_status")).select("user_id", "active_status")
     done = (
-        sources.read_completions(spark, data_dir)
-        .where(F.col("completion_date").isNotNull())
+        counting.distinct_completions(sources.read_completions(spark, data_dir))
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("completions"))
         .join(excluded, "user_id")
-        .select("active_status", "user_id", "lesson_id", "completion_date")
-        .distinct()
         .groupBy("active_status")
-        .agg(F.count(F.lit(1)).alias("completions"))
+        .agg(F.sum("completions").alias("completions"))
         .alias("d")
     )
     people = excluded.groupBy("active_status").agg(F.count(F.lit(1)).alias("learners")).alias("p")

@@ -148,7 +148,7 @@ def feed_name_day_counts(rows: DataFrame, learners: DataFrame) -> DataFrame:
 
     usable = rows.where(F.col("user_id").isNotNull() & F.col("completion_date").isNotNull())
     keys = usable.select("user_id", "lesson_id", "completion_date").distinct()
-    named = keys.join(filters.active_learners(learners), "user_id")
+    named = counting.lessons_per_day(keys).join(filters.active_learners(learners), "user_id")
     return counting.name_day_counts(named)
 
 

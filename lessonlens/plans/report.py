@@ -26,12 +26,13 @@ def lesson_report(
 ) -> DataFrame:
     """Lessons completed per active learner name and day over ``[start, end]``.
 
-    Plan: filtered scan -> join to active learners -> distinct learner, lesson
-    and day -> count per name and day -> ISO date -> (optional) sort by date
-    and name. ``None`` bounds report every date present.
+    Plan: filtered scan -> distinct learner, lesson and day -> count per
+    learner and day -> join to active learners -> sum per name and day -> ISO
+    date -> (optional) sort by date and name. ``None`` bounds report every date
+    present.
     """
-    base = counting.base_completions(completions, learners, start, end)
-    report = counting.as_report(counting.name_day_counts(base))
+    days = counting.learner_day_counts(completions, learners, start, end)
+    report = counting.as_report(counting.name_day_counts(days))
     return counting.order_report(report) if ordered else report
 
 
@@ -152,12 +153,10 @@ def daily_counts_by_learner_id(
     spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END
 ) -> DataFrame:
     """Daily lessons per active learner id, so namesakes stay apart."""
-    base = counting.base_completions(
+    days = counting.learner_day_counts(
         sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), start, end
     )
-    return base.groupBy("user_id", "completion_date").agg(
-        F.first("user_name").alias("user_name"), F.count(F.lit(1)).alias("lessons")
-    )
+    return days.select("user_id", "completion_date", "user_name", "lessons")
 
 
 DAILY_COUNTS_BY_LEARNER_ID_SQL = f"""

@@ -1,9 +1,9 @@
 """Summaries built on the report's counting rules.
 
-All of them start from the same base: distinct (learner, lesson, day) of
-active learners over the completion span. Each aggregates in layers, every
-layer a hash aggregate with a partial step before its shuffle, so a very
-active learner or lesson never sends more than one row per group and task.
+All of them start from distinct (learner, lesson, day) over the completion
+span. Each aggregates in layers, every layer a hash aggregate with a partial
+step before its shuffle, and results per learner or name join the directory
+after counting, so a very active learner brings few rows to the join.
 Windows are only partitioned by keys whose partitions are bounded by the
 number of days in the span (one learner's days, one name's days).
 """
@@ -26,9 +26,23 @@ def _base(spark: SparkSession, data_dir: str, start: str | None, end: str | None
     )
 
 
+def _keys(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    return counting.distinct_completions(sources.read_completions(spark, data_dir), start, end)
+
+
+def _active(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.active_learners(sources.read_learners(spark, data_dir))
+
+
+def _learner_days(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    return counting.learner_day_counts(
+        sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), start, end
+    )
+
+
 def _report_rows(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
     """Report rows as ``Name, Date, lessons`` (unordered)."""
-    counts = counting.name_day_counts(_base(spark, data_dir, start, end))
+    counts = counting.name_day_counts(_learner_days(spark, data_dir, start, end))
     return counts.select(
         F.col("user_name").alias("Name"), iso_date("completion_date").alias("Date"), "lessons"
     )
@@ -45,10 +59,7 @@ GROUP BY user_name, completion_date
 
 def daily_totals(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Per day: lessons, distinct learners and report rows (distinct names, null one)."""
-    per_learner = _base(spark, data_dir, start, end).groupBy(
-        "completion_date", "user_name", "user_id"
-    ).agg(F.count(F.lit(1)).alias("lessons"))
-    per_name = per_learner.groupBy("completion_date", "user_name").agg(
+    per_name = _learner_days(spark, data_dir, start, end).groupBy("completion_date", "user_name").agg(
         F.sum("lessons").alias("lessons"), F.count(F.lit(1)).alias("learners")
     )
     return per_name.groupBy("completion_date").agg(
@@ -97,10 +108,8 @@ UNION ALL SELECT 'all', NULL, NULL, sum(lessons) FROM r
 
 
 def _counts_by_name_and(period, period_name: str, spark, data_dir, start, end) -> DataFrame:
-    per_day = _base(spark, data_dir, start, end).groupBy(
-        "user_name", period("completion_date").alias(period_name), "completion_date"
-    ).agg(F.count(F.lit(1)).alias("lessons"))
-    return per_day.groupBy(F.col("user_name").alias("Name"), period_name).agg(
+    per_day = counting.name_day_counts(_learner_days(spark, data_dir, start, end))
+    return per_day.groupBy(F.col("user_name").alias("Name"), period("completion_date").alias(period_name)).agg(
         F.sum("lessons").cast("long").alias("lessons"), F.count(F.lit(1)).alias("active_days")
     )
 
@@ -153,10 +162,9 @@ def top_learners_overall(
     spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END, k: int = 100
 ) -> DataFrame:
     """The active learners (by id) with the most lessons over the span, ties kept."""
-    per_learner = _base(spark, data_dir, start, end).groupBy("user_id").agg(
-        F.first("user_name").alias("user_name"), F.count(F.lit(1)).alias("lessons")
-    )
-    return ranking.top_k_with_ties(per_learner, "lessons", k).select(
+    per_learner = _keys(spark, data_dir, start, end).groupBy("user_id").agg(F.count(F.lit(1)).alias("lessons"))
+    named = joins.with_names(per_learner, _active(spark, data_dir))
+    return ranking.top_k_with_ties(named, "lessons", k).select(
         "user_id", "user_name", "lessons", "rank"
     )
 
@@ -191,13 +199,13 @@ GROUP BY lesson_id
 
 def repeat_lesson_completions(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Learner and lesson pairs completed on two or more distinct days."""
-    base = _base(spark, data_dir, start, end).where(F.col("lesson_id").isNotNull())
-    pairs = base.groupBy("user_id", "lesson_id").agg(
+    keys = _keys(spark, data_dir, start, end).where(F.col("lesson_id").isNotNull())
+    pairs = keys.groupBy("user_id", "lesson_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.min("completion_date").alias("first_date"),
         F.max("completion_date").alias("last_date"),
     )
-    return pairs.where(F.col("days") >= 2)
+    return joins.of_learners(pairs.where(F.col("days") >= 2), _active(spark, data_dir))
 
 
 REPEAT_LESSON_COMPLETIONS_SQL = f"""
@@ -212,15 +220,16 @@ HAVING count(DISTINCT completion_date) >= 2
 
 def learner_activity_summary(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Per active learner: first and last day, active days, lessons, distinct lessons."""
-    base = _base(spark, data_dir, start, end)
-    return base.groupBy("user_id").agg(
-        F.first("user_name").alias("user_name"),
+    per_learner = _keys(spark, data_dir, start, end).groupBy("user_id").agg(
         F.min("completion_date").alias("first_date"),
         F.max("completion_date").alias("last_date"),
         F.count_distinct("completion_date").alias("active_days"),
         F.count(F.lit(1)).alias("lessons"),
         F.count_distinct("lesson_id").alias("distinct_lessons"),
     )
+    return joins.with_names(per_learner, _active(spark, data_dir)).select(
+        "user_id", "user_name", "first_date", "last_date", "active_days", "lessons", "distinct_lessons"
+    )
 
 
 LEARNER_ACTIVITY_SUMMARY_SQL = f"""
@@ -237,8 +246,8 @@ def _active_days(spark: SparkSession, data_dir: str, start: str, end: str) -> Da
     in_window = filters.completions_in_range(
         sources.read_completions(spark, data_dir), start, end
     ).where(F.col("user_id").isNotNull())
-    active = filters.active_learners(sources.read_learners(spark, data_dir))
-    return joins.of_learners(in_window.select("user_id", "completion_date"), active).distinct()
+    days = in_window.select("user_id", "completion_date").distinct()
+    return joins.of_learners(days, _active(spark, data_dir))
 
 
 def learner_activity_streaks(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
@@ -344,7 +353,7 @@ WINDOW w AS (PARTITION BY "Name" ORDER BY "Date")
 
 def rolling_7_day_counts(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Each report row with the name's lessons over the seven days ending that day."""
-    counts = counting.name_day_counts(_base(spark, data_dir, start, end))
+    counts = counting.name_day_counts(_learner_days(spark, data_dir, start, end))
     seven_days = (
         Window.partitionBy("user_name")
         .orderBy(F.unix_date("completion_date"))

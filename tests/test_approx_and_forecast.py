@@ -62,7 +62,7 @@ def _position_ok(sorted_values, value, q):
 
 def test_daily_count_quantiles(spark):
     counts = counting.name_day_counts(
-        counting.base_completions(sources.read_completions(spark, ODD), sources.read_learners(spark, ODD), *SPAN)
+        counting.learner_day_counts(sources.read_completions(spark, ODD), sources.read_learners(spark, ODD), *SPAN)
     )
     per_day = collections.defaultdict(list)
     for r in counts.collect():

@@ -168,3 +168,28 @@ def test_large_input_profile_gives_the_same_report(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_busy_learner_brings_one_row_per_day_to_the_join(spark):
+    completions = spark.range(20_000).select(
+        F.col("id").alias("completion_id"),
+        F.when(F.col("id") % 10 == 0, F.col("id") % 50).otherwise(1).alias("user_id"),
+        (F.col("id") % 700).alias("lesson_id"),
+        F.date_add(F.lit(D(2026, 3, 1)), (F.col("id") % 3).cast("int")).alias("completion_date"),
+    )
+    learners = spark.range(50).select(
+        F.col("id").alias("user_id"), F.lit("Same Name").alias("user_name"), F.lit("active").alias("active_status")
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = lesson_report(completions, learners, "2026-03-01", "2026-03-03")
+        out = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "simple")
+        got = rows(report)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    below_join = out[out.index("Join ") :]
+    keys = below_join[below_join.index("HashAggregate(keys=[") :].split("]")[0]
+    assert "user_id" in keys and "completion_date" in keys and "lesson_id" not in keys
+    want = completions.select("user_id", "lesson_id", "completion_date").distinct().groupBy("completion_date").count()
+    assert [(n, d) for _, n, d in got] == sorted(((r["count"], str(r.completion_date)) for r in want.collect()), key=lambda x: x[1])

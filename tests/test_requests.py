@@ -80,11 +80,11 @@ def test_backfill_rows_per_request(spark, seed):
     learners, completions = seed
     ts = dt.datetime(2026, 6, 21, 8, tzinfo=dt.timezone.utc)
     reqs = spark.createDataFrame(
-        [(1, D(2026, 6, 20), "2026-06-18", "2026-06-19", ts), (2, D(2026, 6, 20), None, None, ts),
-         (3, D(2026, 6, 20), "2026-06-19", "2026-6-20", ts)],
+        [(1, D(2026, 3, 11), "2026-03-09", "2026-03-10", ts), (2, D(2026, 3, 11), None, None, ts),
+         (3, D(2026, 3, 11), "2026-03-10", "2026-3-11", ts)],
         schemas.REPORT_REQUESTS,
     )
     got = sorted((r.request_id, r.Name, r.number_of_lessons_completed, r.Date) for r in requested_rows(reqs, completions, learners).collect())
-    assert [g for g in got if g[0] == 2] == [(2, "Daniel Park", 1, "2026-06-20")]
-    assert len([g for g in got if g[0] == 1]) == 7
-    assert len([g for g in got if g[0] == 3]) == 5
+    assert [g for g in got if g[0] == 2] == [(2, "Ivo Brandt", 1, "2026-03-11")]
+    assert len([g for g in got if g[0] == 1]) == 5
+    assert len([g for g in got if g[0] == 3]) == 4
