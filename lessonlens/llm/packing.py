@@ -32,6 +32,11 @@ PIECES = (
 )
 
 
+def spaced_words(text: str) -> list[str]:
+    """Cut at every space and line end, which this kind of tokenizer drops."""
+    return text.replace("\n", " ").split(" ")
+
+
 class WordEncoder:
     """Token ids of whole texts, each distinct word tokenized once."""
 
@@ -40,7 +45,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.stems = WordTable(self.tokenize, b"".join)
-        self.table = WordTable(self.learn, b"".join)
+        self.table = WordTable(self.learn, b"".join, spaced_words)
 
     def learn(self, words: list) -> Iterator[bytes]:
         """Ids of words by their stems and the punctuation after them.

@@ -27,16 +27,18 @@ class WordTable:
     """What ``learn`` gives for each distinct word, kept for at most ``limit`` words.
 
     A word that opens a text is looked up as ``(word,)``, since the others have
-    a space before them.
+    a space before them. ``split`` cuts a section of text into words.
     """
 
-    def __init__(self, learn: Callable[[list], Iterable], join: Callable, limit: int = 200_000):
-        self.learn, self.join, self.limit, self.known = learn, join, limit, {}
+    def __init__(
+        self, learn: Callable[[list], Iterable], join: Callable, split: Callable = BOUNDARY.split, limit: int = 200_000
+    ):
+        self.learn, self.join, self.split, self.limit, self.known = learn, join, split, limit, {}
 
     def add(self, words: set) -> None:
         new = list(words.difference(self.known))
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(words)
+            self.known = {w: self.known[w] for w in words.intersection(self.known)}
         self.known.update(zip(new, self.learn(new), strict=True))
 
     def fold(self, texts: Iterable[str | None]) -> list:
@@ -54,7 +56,7 @@ class WordTable:
         for i, text in enumerate(texts):
             out.append([])
             for k, section in enumerate(sections(text or "")):
-                words: list = BOUNDARY.split(section)
+                words: list = self.split(section)
                 if k == 0:
                     words[0] = (words[0],)
                 held.append((i, words))
