@@ -10,21 +10,25 @@ out, equal blocks are counted and sorted once.
 
 from __future__ import annotations
 
+import re
+from base64 import b64encode
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lessonlens.llm.common import read_corpus, stored
-from lessonlens.llm.shingles import BASE, INVERSE, LETTER, mixed, powers
+from lessonlens.llm.shingles import BASE, INVERSE, LETTER, mixed, powers, word_hashes
 from lessonlens.llm.suffix_sort import repeated
 
 GRAM = 16  # bytes of an anchor
 WIDTH = 100  # most starts in a block, counted from the anchor
 SORTED = 400_000  # bytes sorted together, unless one part is larger
+CODE = 8  # characters that stand for a word where passages are counted in words
+WORD = re.compile(rb"[^\x09-\x0d ]+")
 CROWDED = 5_000  # different blocks in a part, beyond which its strings are counted one by one
 
 
@@ -198,14 +202,46 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-def whole_characters(kept: Column) -> Column:
-    """Kept bytes as text, without the rest of characters that a cut went through."""
+def word_codes(texts: DataFrame) -> DataFrame:
+    """Texts (doc_id, print, text) with ``CODE`` characters, 48 bits of a hash, for each word."""
 
-    @pandas_udf("string")
-    def decode(part: pd.Series) -> pd.Series:
-        return part.map(lambda x: x.decode(errors="ignore"))
+    def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            hashes = (word_hashes(np.frombuffer(text.encode(), np.uint8))[1] for text in frame["text"])
+            yield frame.assign(text=[b64encode(h.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()).decode() for h in hashes])
+
+    return texts.mapInPandas(code, "doc_id long, print long, text string")
+
+
+def without_passages(docs: DataFrame, words: int = 51) -> DataFrame:
+    """Cut passages of at least ``words`` words that occur more than once out of docs (text, n_chars, others).
 
-    return decode(kept)
+    Words count as in the text, whatever blanks part them. Shorter repeats
+    stay, however many bytes they have. Texts are told apart by their content,
+    so every row is returned once, with any doc_id or none.
+    """
+    text = F.coalesce("text", F.lit(""))
+    marks = {"mark_a": F.xxhash64(text), "mark_b": F.xxhash64(F.lit(1), text)}
+    texts = docs.select(marks["mark_a"].alias("doc_id"), marks["mark_b"].alias("print"), text.alias("text"))
+    spans = repeated_spans(word_codes(texts), words * CODE).select(F.col("doc_id").alias("mark_a"), F.col("print").alias("mark_b"), "runs")
+
+    @pandas_udf("string")
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        out = []
+        for text, found in zip(texts, runs, strict=True):
+            # Only starts at the first character of a word's code are starts of words.
+            starts = [{k: -(-r[k] // CODE) for k in ("low", "high")} for r in (found if found is not None else [])]
+            ranges = removed_ranges([r for r in starts if r["low"] < r["high"]], words)
+            if ranges:
+                data = text.encode()
+                at = [m.span() for m in WORD.finditer(data)]
+                cuts = [0, *(x for a, b in ranges for x in (at[a][0], at[b - 1][1])), len(data)]
+                text = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)).decode()
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    left = docs.withColumns(marks).join(spans, ["mark_a", "mark_b"], "left").withColumn("text", cut("text", "runs"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from lessonlens.llm import near_duplicates, repeated_spans
 
 SCHEMA = "doc_id long, text string, n long, component string"
@@ -71,6 +72,18 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, crowded):
     assert collections.Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == want
 
 
+def test_passages_of_over_50_words_are_cut(spark):
+    """Passages of 51 short words go from every text; phrases of 50 long ones stay."""
+    passage, phrase = " ".join(f"p{i}" for i in range(51)), " ".join(f"long-winded-{i}" for i in range(50))
+    own = [" ".join(f"{c}é{i}" for i in range(60)) for c in "abcd"]
+    rows = [(1, f"{own[0]} {passage} end"), (None, f"{passage.replace(' ', chr(10))} {own[1]}"), (3, f"{phrase} {own[2]}"), (3, f"{own[3]} {phrase}"), (4, None)]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.repeats_removed(spark, docs, "").collect()
+    want = [(1, f"{own[0]}  end"), (None, f" {own[1]}"), *rows[2:]]
+    assert collections.Counter((r.doc_id, r.text) for r in found) == collections.Counter(want)
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in found)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(none).count() == 0
