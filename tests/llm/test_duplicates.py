@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import random
 
 import pytest
@@ -55,6 +56,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, size, percent):
     assert len(found) == len(rows) and all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_edit_of_a_popular_copy_joins_its_group(spark, monkeypatch):
+    """The last text is like the one before it only, and their common edits stand in more copies than there are pivots."""
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 2)
+
+    def edited(common, own=()):
+        words = [f"w4_{i}" for i in range(120)]
+        for k in common:
+            words[30 * k + 4] = f"e{k}"
+        for k in own:
+            words[30 * k + 19] = f"x{k}"
+        return " ".join(words)
+
+    texts = [edited(()), *(edited(pair) for pair in itertools.combinations(range(4), 2)), edited(range(3)), edited(range(3), range(3))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(len(texts)), 0)
+
+
 @pytest.mark.parametrize("crowded", [0, 5_000])
 def test_removed_bytes_equal_brute_force(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeated_spans, "CROWDED", crowded)
