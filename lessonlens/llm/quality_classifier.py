@@ -12,14 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from lessonlens.llm.common import read_corpus, stored
 
 FEATURES = 256
 WIDTH = 3.0  # of the kernel, in standard deviations of the statistics
 RIDGE = 1e-3
+SAMPLE = 50_000  # most documents to train on
+THRESHOLD = 0.3  # score from which a document is good
 BINS = 400  # of fitted values, for the calibration
 PARTS = 16  # partitions that sum the equations of the bounded training sample
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>@^~_=+{}[]\\/"))
@@ -138,19 +141,15 @@ def fit(train: DataFrame) -> Model:
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 50_000, threshold: float = 0.3) -> DataFrame:
-    """Score docs (doc_id, text) by what labels (doc_id, quality) teach.
+def held_out() -> Column:
+    """A fifth of all ids, which is never trained on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
-    A fifth of all ids (crc32 of the id as text, modulo 5) is held out and never
-    trained on. The model is fitted on at most ``sample`` of the other labelled
-    documents, drawn by a hash of the id. Returns doc_id, held_out, score (0 to
-    1) and predicted (1 from ``threshold`` up); empty and null texts are scored
-    as texts without words.
-    """
-    measured = stored(document_statistics(docs), "document-statistics")
-    fold = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+def trained(measured: DataFrame, labels: DataFrame, sample: int) -> Model:
+    """A model fitted on at most ``sample`` of the labelled documents that are not held out."""
     train = (
-        labels.where(F.col("quality").isNotNull() & ~fold)
+        labels.where(F.col("quality").isNotNull() & ~held_out())
         .select("doc_id", F.col("quality").alias("y"))
         .join(measured, "doc_id")
         .orderBy(F.xxhash64("doc_id"))
@@ -158,7 +157,20 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 50_000, thr
         .select("x", "y")
         .repartition(PARTS)
     )
-    model = fit(stored(train, "quality-training"))
+    return fit(stored(train, "quality-training"))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, threshold: float = THRESHOLD) -> DataFrame:
+    """Score docs (doc_id, text) by what labels (doc_id, quality) teach.
+
+    A fifth of all ids (crc32 of the id as text, modulo 5) is held out and never
+    trained on. The model is fitted on at most ``sample`` of the other labelled
+    documents, drawn by a hash of the id. Returns doc_id, held_out, score (0 to
+    1) and predicted (1 from ``threshold`` up); empty and null texts are scored
+    as texts without words.
+    """
+    measured = stored(document_statistics(docs), "document-statistics")
+    model = trained(measured, labels, sample)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -166,7 +178,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 50_000, thr
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": values})
 
     scored = measured.mapInPandas(score, "doc_id long, score double")
-    return scored.select("doc_id", F.coalesce(fold, F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of docs that score as good; each is judged by its text, with any doc_id or none."""
+    model = trained(document_statistics(docs), labels, SAMPLE)
+
+    @pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([statistics(t) for t in texts]).reshape(-1, 10)) >= THRESHOLD)
+
+    return docs.where(good("text"))
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
