@@ -1,15 +1,16 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Each page's element tree is aligned with
-that of the host's reference page by simple tree matching. Nodes whose text is
-the same on nearly all of the host's pages are template; nodes whose text
-varies are slots. Slots hold content unless their elements mark them as menus,
+Pages of one host and layout share a template. Each page's element tree is
+aligned with that of a reference page of its layout by simple tree matching.
+Nodes whose text is the same on nearly all pages of the layout are template;
+nodes whose text varies are slots. Slots hold content unless their elements mark them as menus,
 adverts, notices or the like, since these vary from page to page too.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,11 +19,15 @@ from html import unescape
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from lessonlens.llm.common import read_corpus, stored
 
-CONSTANT = 0.9  # share of a host's pages on which template text is the same
-PAGES = 5  # of a host, below which nothing is called template
+CONSTANT = 0.9  # share of a layout's pages on which template text is the same
+PAGES = 5  # of a layout, below which it has no template of its own
+UPPER = 3  # nested containers that tell layouts apart
+CONTAINER = re.compile(r"<(/?)(article|aside|body|div|footer|form|header|main|nav|section|table)\b([^>]*)", re.I)
+CLASS = re.compile(r"\bclass\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 DEEPEST = 150  # nested elements that are aligned
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -167,31 +172,82 @@ def main_text(page: Node, template: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def layout_of(page: str) -> int:
+    """A hash of the different paths of upper containers; numbers in class names do not count."""
+    paths, stack = set(), ["body"]
+    for end, tag, attributes in CONTAINER.findall(page):
+        tag = tag.lower()
+        if tag == "body":
+            continue
+        if not end:
+            if len(stack) <= UPPER:
+                named = CLASS.search(attributes)
+                name = re.sub(r"\d+", "", named[1].strip("\"'")) if named else ""
+                paths.add("/".join([*stack, f"{tag}.{name}"]))
+                stack.append(f"{tag}.{name}")
+            else:
+                stack.append(f"{tag}.")
+            continue
+        for k in range(len(stack) - 1, 0, -1):
+            if stack[k].startswith(f"{tag}."):
+                del stack[k:]
+                break
+    return zlib.crc32("\n".join(sorted(paths)).encode())
+
+
+def with_templates(pages: DataFrame) -> DataFrame:
+    """Add to pages (host, html) the layout whose template they use, and whether it is their ``own``.
+
+    Layouts of few pages use the template of their host's most common layout.
+    """
+
+    @pandas_udf("long")
+    def layout(html: pd.Series) -> pd.Series:
+        return html.map(layout_of).astype("int64")
+
+    pages = pages.withColumn("layout", layout("html"))
+    sizes = stored(pages.where("filled").groupBy("host", "layout").agg(F.count("*").alias("n")), "page-layouts")
+    main = sizes.groupBy("host").agg(F.max(F.struct("n", "layout"))["layout"].alias("main"))
+    common = sizes.where(F.col("n") >= PAGES).select("host", "layout", F.col("layout").alias("common"))
+    template = F.coalesce("common", "main", "layout")
+    placed = pages.join(common, ["host", "layout"], "left").join(main, "host", "left")
+    return placed.select("page_id", "url", "html", "host", "filled", template.alias("template"), (F.col("layout") == template).alias("own"))
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """Main text of pages (page_id, url, html).
 
     Returns page_id, url, text and n_chars. Null pages and pages without
-    content have an empty text. Pages without a host share one template.
+    content have an empty text. Pages without a host count as one host's.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1), F.lit("")))
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    reference = pages.groupBy("host").agg(F.count("*").alias("pages"), F.min(F.struct("page_id", "html"))["html"].alias("reference"))
+    html = F.coalesce("html", F.lit(""))
+    pages = with_templates(pages.select("page_id", "url", html.alias("html"), host.alias("host"), html.rlike(r"\S").alias("filled")))
+    key = ["host", "template"]
+    reference = pages.where("filled").groupBy(*key).agg(
+        F.count("*").alias("all"),
+        F.count_if("own").alias("alike"),
+        F.min(F.when(F.col("own"), F.struct("page_id", "html")))["html"].alias("reference"),
+    )
+    # Pages that only borrow a template have no say in it, unless no layout of the host is common.
+    borrowed = F.col("alike") < PAGES
+    reference = reference.select(*key, "reference", borrowed.alias("mixed"), F.when(borrowed, F.col("all")).otherwise(F.col("alike")).alias("pages"))
     reference = stored(reference, "reference-pages")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for frame in frames:
-            for name, page, other in frame.itertuples(index=False):
-                seen.update((name, slot) for slot, _ in template_slots(parse(page), other))
-        yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["host", "slot", "n"])
+            for name, template, page, other in frame.itertuples(index=False):
+                seen.update((name, template, slot) for slot, _ in template_slots(parse(page), other))
+        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["host", "template", "slot", "n"])
 
-    both = pages.join(reference, "host")
-    same = both.where(F.col("pages") >= PAGES).select("host", "html", "reference").mapInPandas(count, "host string, slot int, n long")
+    both = pages.join(reference, key).where((F.col("pages") >= PAGES) & F.col("filled") & (F.col("own") | F.col("mixed")))
+    same = both.select(*key, "html", "reference").mapInPandas(count, "host string, template long, slot int, n long")
     constant = (
-        same.groupBy("host", "slot").agg(F.sum("n").alias("n")).join(reference.select("host", "pages"), "host")
-        .where(F.col("n") >= CONSTANT * F.col("pages")).groupBy("host").agg(F.collect_list("slot").alias("slots"))
+        same.groupBy(*key, "slot").agg(F.sum("n").alias("n")).join(reference.select(*key, "pages"), key)
+        .where(F.col("n") >= CONSTANT * F.col("pages")).groupBy(*key).agg(F.collect_list("slot").alias("slots"))
     )
-    wrappers = stored(reference.join(constant, "host", "left").select("host", "reference", "slots"), "wrappers")
+    wrappers = stored(reference.join(constant, key, "left").select(*key, "reference", "slots"), "wrappers")
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -202,7 +258,7 @@ def extract(pages: DataFrame) -> DataFrame:
                 texts.append(main_text(tree, template))
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
 
-    return pages.join(wrappers, "host").select("page_id", "url", "html", "reference", "slots").mapInPandas(
+    return pages.join(wrappers, key, "left").select("page_id", "url", "html", "reference", "slots").mapInPandas(
         read, "page_id long, url string, text string"
     ).withColumn("n_chars", F.length("text").cast("long"))
 

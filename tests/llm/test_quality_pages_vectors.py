@@ -44,6 +44,16 @@ def test_constant_nodes_are_template(spark):
     assert sorted(r.text for r in found) == [f"text {i}" for i in range(8)]
 
 
+def test_each_layout_of_a_host_has_a_template(spark):
+    """Two layouts share a host whose first page is empty; a lone page of a third layout borrows a template."""
+    pages = [f"<body><div><p>Line of news</p><p>text {i}</p></div></body>" for i in range(12)]
+    pages += [f"<body><section><h2>Line of shop</h2><p>text {i}</p></section></body>" for i in range(12, 20)]
+    pages += ["<body><div><p>Line of news</p><p>text 20</p></div><table></table></body>"]
+    rows = [(-1, "http://h/", ""), *((i, "http://h/", page) for i, page in enumerate(pages))]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {-1: "", **{i: f"text {i}" for i in range(21)}}
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     data = np.random.default_rng(1).normal(size=(3000, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16)]
