@@ -27,9 +27,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def latest_by(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     """The row with the greatest ``order_col`` per ``key``.
 
-    Written as ``max_by`` over a struct so it is one hash aggregate with a
-    partial step before the shuffle (no sort, no window), which keeps hot keys
-    cheap: each map task forwards one candidate per key.
+    Written as ``max_by`` over a struct, an aggregate with a partial step
+    before the shuffle, which keeps hot keys cheap: each map task forwards one
+    candidate per key.
     """
     value_cols = [c for c in df.columns if c not in key]
     picked = F.max_by(F.struct(*value_cols), F.col(order_col)).alias("_latest")

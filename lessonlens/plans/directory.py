@@ -13,6 +13,7 @@ from lessonlens.operators import counting, directory, filters, joins
 from lessonlens.plans.report import REPORT_END, REPORT_START, SPAN_END, SPAN_START
 from lessonlens.plans.sqlbase import ACTIVE_SQL
 from lessonlens.session import job_dir
+from lessonlens.sinks.keyed import KeyedTable, by_hash
 from lessonlens.sinks.tables import read_table, write_table
 
 HISTORY_SCHEMA = T.StructType(
@@ -84,23 +85,29 @@ def extend_history(history_table: DataFrame, new_changes: DataFrame) -> DataFram
     return kept.unionByName(directory.history(merged))
 
 
-def extend_history_table(spark: SparkSession, history_path: str, new_changes: DataFrame, target_path: str) -> DataFrame:
-    """Write the history table extended with newly arrived changes to ``target_path``.
+def history_table(spark: SparkSession, path: str, parts: int = 64) -> KeyedTable:
+    """The stored history, in a fixed number of parts by a hash of the learner id."""
+    return KeyedTable(spark, path, HISTORY_SCHEMA, by_hash("user_id", parts))
 
-    Only the users with new changes are recomputed; the others' rows are
-    copied. The new version goes to its own path (a table cannot be rewritten
-    while it is being read); readers switch to it once it is written.
+
+def extend_history_table(table: KeyedTable, new_changes: DataFrame) -> int:
+    """Add the versions of newly arrived changes in place; return how many parts were rewritten.
+
+    Parts without a changed learner are neither read nor written. Changes that
+    are stored already add nothing.
     """
-    extended = extend_history(read_table(spark, history_path, HISTORY_SCHEMA), new_changes)
-    write_table(extended, target_path)
-    return read_table(spark, target_path, HISTORY_SCHEMA)
+    return len(table.update(new_changes, extend_history))
 
 
 def learner_directory_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each learner's versions with validity intervals and read the table back."""
-    hist = build_history(sources.read_learners(spark, data_dir), sources.read_changes(spark, data_dir))
-    path = write_table(hist, f"{out_dir or job_dir(spark, 'learner_directory_history')}/history")
-    return read_table(spark, path, HISTORY_SCHEMA)
+    """Store the exported directory as history, add the change log to it and return all versions."""
+    table = history_table(spark, f"{out_dir or job_dir(spark, 'learner_directory_history')}/history")
+    changes = sources.read_changes(spark, data_dir)
+    if not table.version().number:
+        learners = sources.read_learners(spark, data_dir)
+        table.update(build_history(learners, changes.limit(0)), lambda old, new: new)
+    extend_history_table(table, changes)
+    return table.read()
 
 
 _VERSIONS_SQL = """

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lessonlens import schemas, sources
 from lessonlens.operators import feed as feed_ops
-from lessonlens.session import job_dir
-from lessonlens.sinks.tables import read_table, write_table
+from lessonlens.session import checkpointed, job_dir
+from lessonlens.sinks.keyed import KeyedTable, by_range
 
 
 def feed_arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +102,28 @@ WHERE t.user_id IS DISTINCT FROM f.user_id OR t.lesson_id IS DISTINCT FROM f.les
 """
 
 
+def completions_by_id(spark: SparkSession, path: str, ids_per_part: int = 10_000_000) -> KeyedTable:
+    """The stored completions table that the feed is merged into, in parts of neighbouring ids."""
+    return KeyedTable(spark, path, schemas.FEED, by_range("completion_id", ids_per_part))
+
+
+def merge_feed(table: KeyedTable, feed: DataFrame) -> int:
+    """Merge feed rows into the stored table, in place; return how many of its parts were rewritten.
+
+    The table remembers when each record arrived. So merging a feed again, or an
+    older one after a newer one, changes nothing.
+    """
+    return len(table.update(feed, lambda old, new: feed_ops.merge_records(old, new, keep_arrival=True)))
+
+
 def merge_completion_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the completions table upserted with the feed, and read it back."""
-    merged = feed_ops.merge_records(
-        sources.read_completions(spark, data_dir), sources.read_feed(spark, data_dir)
-    )
-    path = write_table(merged, f"{out_dir or job_dir(spark, 'merge_completion_feed')}/lesson_completion")
-    return read_table(spark, path, schemas.COMPLETIONS)
+    """Store the exported completions table, merge the feed into it and return its records."""
+    table = completions_by_id(spark, f"{out_dir or job_dir(spark, 'merge_completion_feed')}/lesson_completion")
+    if not table.version().number:
+        export = sources.read_completions(spark, data_dir).withColumn("arrived_at", F.lit(None).cast("timestamp"))
+        table.update(export, lambda old, new: new.distinct())
+    merge_feed(table, sources.read_feed(spark, data_dir))
+    return table.read().drop("arrived_at")
 
 
 MERGED_COMPLETIONS_SQL = """
@@ -160,7 +175,7 @@ def streamed_vs_complete(feed: DataFrame, learners: DataFrame, delay_days: int =
     of that completion day dropped as late. The lateness flags come from the
     same per-arrival-day rule as the streaming job, computed in batch.
     """
-    flagged = feed_ops.replay_lateness(feed, delay_days).persist()
+    flagged = checkpointed(feed_ops.replay_lateness(feed, delay_days))
     streamed = feed_name_day_counts(flagged.where(~F.col("late")), learners).alias("s")
     complete = feed_name_day_counts(flagged, learners).alias("c")
     cond = F.col("s.user_name").eqNullSafe(F.col("c.user_name")) & (

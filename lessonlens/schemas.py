@@ -52,6 +52,28 @@ REPORT_REQUESTS = T.StructType(
     ]
 )
 
+# The change log with the time each change reached the data platform.
+LEARNER_CHANGE_FEED = T.StructType(list(LEARNER_CHANGES.fields) + [T.StructField("landed_at", T.TimestampType())])
+
+# Nightly exports of the records added, changed or deleted since the export before.
+COMPLETION_EXPORTS = T.StructType(
+    list(COMPLETIONS.fields)
+    + [
+        T.StructField("deleted", T.BooleanType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("exported_at", T.TimestampType()),
+    ]
+)
+
+# One row for each time a day's report file was published.
+REPORT_PUBLICATIONS = T.StructType(
+    [
+        T.StructField("publication_id", T.LongType()),
+        T.StructField("report_date", T.DateType()),
+        T.StructField("published_at", T.TimestampType()),
+    ]
+)
+
 # The published report: one row per learner name and day.
 REPORT = T.StructType(
     [
@@ -70,4 +92,8 @@ TABLE_SCHEMAS = {
     "completion_feed": FEED,
     "learner_changes": LEARNER_CHANGES,
     "report_requests": REPORT_REQUESTS,
+    "learner_change_feed": LEARNER_CHANGE_FEED,
+    "completion_exports": COMPLETION_EXPORTS,
+    "report_publications": REPORT_PUBLICATIONS,
+    "site_learners": LEARNERS,
 }

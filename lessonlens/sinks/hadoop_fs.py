@@ -45,6 +45,23 @@ def copy_file(spark: SparkSession, src: str, dst: str) -> None:
             raise OSError(f"could not move the copy of {src} to {dst}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file at once: it is written beside ``path`` and renamed. It must not exist yet."""
+    fs, hpath, _ = _fs(spark, path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{hpath.getParent()}/.{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(hpath) or not fs.rename(part, hpath):
+        fs.delete(part, False)
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file that says a step is finished."""
     fs, hpath, _ = _fs(spark, path)

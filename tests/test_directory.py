@@ -50,17 +50,21 @@ def test_history_extends_like_a_rebuild(spark):
     assert len(current) == 4
 
 
-def test_history_table_extension(spark, scratch):
-    from lessonlens.sinks.tables import write_table
-
+def test_history_grows_in_place(spark, scratch):
     learners = spark.createDataFrame(LEARNERS, schemas.LEARNERS)
     first = spark.createDataFrame(CHANGES[:2], schemas.LEARNER_CHANGES)
     more = spark.createDataFrame(CHANGES[1:], schemas.LEARNER_CHANGES)
-    write_table(directory_plans.build_history(learners, first), f"{scratch}/v1")
-    got = directory_plans.extend_history_table(spark, f"{scratch}/v1", more, f"{scratch}/v2")
-    everything = spark.createDataFrame(CHANGES, schemas.LEARNER_CHANGES)
-    want = directory_plans.build_history(learners, everything)
-    assert sorted((tuple(r) for r in got.collect()), key=_key) == sorted((tuple(r) for r in want.collect()), key=_key)
+    table = directory_plans.history_table(spark, scratch, parts=5)
+    table.update(directory_plans.build_history(learners, first), lambda old, new: new)
+    before = table.version().parts
+    touched = directory_plans.extend_history_table(table, more)
+    want = directory_plans.build_history(learners, spark.createDataFrame(CHANGES, schemas.LEARNER_CHANGES))
+    rows = sorted((tuple(r) for r in want.collect()), key=_key)
+    assert sorted((tuple(r) for r in table.read().collect()), key=_key) == rows
+    kept = {p for p, folder in table.version().parts.items() if before.get(p) == folder}
+    assert len(kept) == len(table.version().parts) - touched  # parts without a change keep their files
+    directory_plans.extend_history_table(table, more)
+    assert sorted((tuple(r) for r in table.read().collect()), key=_key) == rows
 
 
 def test_status_transitions(spark):
