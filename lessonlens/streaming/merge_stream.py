@@ -15,12 +15,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lessonlens import schemas
 from lessonlens.operators import dedup, feed as feed_ops
 from lessonlens.plans.report import lesson_report
 from lessonlens.plans.tables import span_days, write_report_days
+from lessonlens.session import checkpointed
 from lessonlens.sinks import hadoop_fs
+from lessonlens.sinks.keyed import KeyedTable, by_range
 from lessonlens.sinks.tables import write_table
 from lessonlens.streaming import logs
 from lessonlens.streaming.sources import run_to_end
@@ -117,26 +120,53 @@ def stream_feed_merge(feed_stream: DataFrame, table: CompletionsTable, checkpoin
     return table
 
 
+DAY_INDEX = T.StructType([f for f in schemas.FEED.fields if f.name in ("completion_id", "completion_date", "arrived_at")])
+
+
+def day_index(spark: SparkSession, path: str, ids_per_part: int = 10_000_000) -> KeyedTable:
+    """The day that each completion record holds, in parts of neighbouring record ids.
+
+    The completions table lies by day, which suits recounting a day but not
+    finding a record. A batch looks up its ids here, and only the parts of
+    those ids are read.
+    """
+    return KeyedTable(spark, path, DAY_INDEX, by_range("completion_id", ids_per_part))
+
+
+def latest_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per record, the day of its latest delivery (the export's, without an arrival, is the oldest)."""
+    latest = F.max(F.struct("arrived_at", "completion_date")).alias("v")
+    return old.unionByName(new).groupBy("completion_id").agg(latest).select("completion_id", "v.*")
+
+
 class ReportRefresher:
     """``foreachBatch``: upsert the batch, then rebuild only the report days it touched.
 
     Touched days are the new days of the batch's records and the days those
     ids held before the batch (a correction can move a record out of a day).
     Each touched day inside the report span is recomputed whole from the
-    merged table and overwritten in the Date-partitioned report table.
+    merged table and overwritten in the Date-partitioned report table. The
+    index changes last, so a repeated batch still finds the former days.
     """
 
-    def __init__(self, table: CompletionsTable, learners: DataFrame, report_path: str, span: tuple[dt.date, dt.date]):
+    def __init__(
+        self,
+        table: CompletionsTable,
+        index: KeyedTable,
+        learners: DataFrame,
+        report_path: str,
+        span: tuple[dt.date, dt.date],
+    ):
         self.table = table
+        self.index = index
         self.learners = learners
         self.report_path = report_path
         self.span = span
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = self.table.write_updates(batch, batch_id)
-        ids = newest.select("completion_id")
-        before = self.table.merged(before=batch_id, ids=ids)
+        newest = checkpointed(self.table.write_updates(batch, batch_id).select(*DAY_INDEX.fieldNames()))
+        before = self.index.matching(newest).join(newest.select("completion_id"), "completion_id", "left_semi")
         days = (
             newest.select("completion_date")
             .union(before.select("completion_date"))
@@ -144,11 +174,12 @@ class ReportRefresher:
             .distinct()
         )
         touched = sorted(r.completion_date for r in days.collect())
-        if not touched:
-            return
-        merged = self.table.merged(days=touched)
-        report = lesson_report(merged, self.learners, touched[0], touched[-1], ordered=False)
-        write_report_days(spark, report.where(F.col("Date").isin([d.isoformat() for d in touched])), self.report_path, touched)
+        if touched:
+            merged = self.table.merged(days=touched)
+            report = lesson_report(merged, self.learners, touched[0], touched[-1], ordered=False)
+            wanted = report.where(F.col("Date").isin([d.isoformat() for d in touched]))
+            write_report_days(spark, wanted, self.report_path, touched)
+        self.index.update(newest, latest_days)
 
 
 def stream_report_refresh(
@@ -160,11 +191,14 @@ def stream_report_refresh(
     span: tuple[dt.date, dt.date],
 ) -> None:
     """Keep the report table current as feed records land (restartable)."""
+    index = day_index(table.spark, f"{table.table_dir}/days")
+    if not index.version().number:
+        index.update(table.merged(keep_arrival=True).select(*DAY_INDEX.fieldNames()), latest_days)
     filled = f"{checkpoint_dir.rstrip('/')}-report-filled"  # day overwrites leave no mark of their own
     if not hadoop_fs.exists(table.spark, filled):
         report = lesson_report(table.merged(), learners, span[0], span[1], ordered=False)
         write_report_days(table.spark, report, report_path, span_days(*span))
         hadoop_fs.mark(table.spark, filled)
     run_to_end(
-        feed_stream.writeStream.foreachBatch(ReportRefresher(table, learners, report_path, span)), checkpoint_dir
+        feed_stream.writeStream.foreachBatch(ReportRefresher(table, index, learners, report_path, span)), checkpoint_dir
     )

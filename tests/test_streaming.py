@@ -177,6 +177,19 @@ def test_feed_merge_and_report_refresh(spark, scratch):
     assert ("Ivo Brandt", 3, "2026-03-09") in got and ("Noor Haddad", 2, "2026-03-10") in got
 
 
+def test_small_batch_reads_only_its_ids_in_the_day_index(spark, scratch):
+    index = merge_stream.day_index(spark, scratch, ids_per_part=10)
+    rows = [(i, D(2026, 3, 1), None) for i in range(1, 40)]
+    index.update(spark.createDataFrame(rows, merge_stream.DAY_INDEX), merge_stream.latest_days)
+    batch = spark.createDataFrame([(25, D(2026, 3, 9), at(D(2026, 3, 9)))], merge_stream.DAY_INDEX)
+    files = index.matching(batch).inputFiles()
+    assert files and all("/part=2/" in f for f in files)
+    assert index.update(batch, merge_stream.latest_days) == [2]
+    assert index.update(batch.withColumn("arrived_at", F.lit(None).cast("timestamp")), merge_stream.latest_days) == [2]
+    moved = index.read().where("completion_date <> DATE '2026-03-01'").collect()
+    assert [(r.completion_id, r.completion_date) for r in moved] == [(25, D(2026, 3, 9))] and index.read().count() == 39
+
+
 def test_hourly_arrivals(spark, scratch):
     def h(d, hh, m=0):
         return dt.datetime(2026, 6, d, hh, m, tzinfo=dt.timezone.utc)
