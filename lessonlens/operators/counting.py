@@ -69,9 +69,10 @@ def name_day_counts(learner_days: DataFrame) -> DataFrame:
     return learner_days.groupBy("user_name", "completion_date").agg(F.sum("lessons").alias("lessons"))
 
 
-def as_report(counts: DataFrame) -> DataFrame:
-    """Rename to the report's columns: ``Name, number_of_lessons_completed, Date``."""
+def as_report(counts: DataFrame, *others: str) -> DataFrame:
+    """Rename to the report's columns: ``Name, number_of_lessons_completed, Date``, after any others named."""
     return counts.select(
+        *others,
         F.col("user_name").alias("Name"),
         F.col("lessons").alias("number_of_lessons_completed"),
         iso_date("completion_date").alias("Date"),

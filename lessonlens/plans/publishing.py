@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from lessonlens import schemas, sources
 from lessonlens.functions.dates import as_date, resolve_window
 from lessonlens.plans import requests as request_plans
+from lessonlens.plans.archive import last_published
 from lessonlens.plans.report import REPORT_END, REPORT_START, lesson_report
 from lessonlens.plans.sqlbase import report_sql
 from lessonlens.session import checkpointed, job_dir
@@ -27,22 +28,20 @@ from lessonlens.sinks.tables import write_table
 
 
 def run_report(
-    spark: SparkSession,
-    data_dir: str,
+    completions: DataFrame,
+    learners: DataFrame,
     window: tuple[dt.date, dt.date],
     out_dir: str,
     publish_root: str | None = None,
     prefix: str | None = None,
     upload_day: dt.date | None = None,
 ) -> tuple[DataFrame, str, str | None]:
-    """Build, write and publish the report of one window.
+    """Build, write and publish the report of one window, from tables of any source.
 
     Returns the report rows, the written file and the published copy.
     """
-    start, end = window
-    report = checkpointed(
-        lesson_report(sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), start, end)
-    )
+    spark, (start, end) = completions.sparkSession, window
+    report = checkpointed(lesson_report(completions, learners, start, end))
     path = write_report_csv(spark, report, out_dir, report_file_name(start, end))
     published = None
     if publish_root:
@@ -50,6 +49,11 @@ def run_report(
     return report, path, published
 
 
+def exported(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The exported completions and learners."""
+    return sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir)
+
+
 def daily_lesson_report(
     spark: SparkSession,
     data_dir: str,
@@ -61,7 +65,7 @@ def daily_lesson_report(
     """Scheduled run: the one-day report of the logical day, written and published."""
     folder = out_dir or job_dir(spark, "daily_lesson_report")
     report, _, _ = run_report(
-        spark, data_dir, resolve_window(logical_day), f"{folder}/files", publish_root or f"{folder}/published", prefix
+        *exported(spark, data_dir), resolve_window(logical_day), f"{folder}/files", publish_root or f"{folder}/published", prefix
     )
     return report
 
@@ -83,7 +87,7 @@ def manual_range_report(
     window = resolve_window(logical_day, start, end)
     folder = out_dir or job_dir(spark, "manual_range_report")
     report, _, _ = run_report(
-        spark, data_dir, window, f"{folder}/files", publish_root or f"{folder}/published", prefix
+        *exported(spark, data_dir), window, f"{folder}/files", publish_root or f"{folder}/published", prefix
     )
     return report
 
@@ -96,7 +100,7 @@ def empty_range_report(
 ) -> DataFrame:
     """A window without completions: no rows, the three columns, a header-only file."""
     folder = out_dir or job_dir(spark, "empty_range_report")
-    report, _, _ = run_report(spark, data_dir, (as_date(start), as_date(end)), f"{folder}/files")
+    report, _, _ = run_report(*exported(spark, data_dir), (as_date(start), as_date(end)), f"{folder}/files")
     return report
 
 
@@ -108,7 +112,7 @@ def report_csv_export(
 ) -> DataFrame:
     """Write the range report as one CSV file and read it back record by record."""
     folder = out_dir or job_dir(spark, "report_csv_export")
-    _, path, _ = run_report(spark, data_dir, (as_date(start), as_date(end)), f"{folder}/files")
+    _, path, _ = run_report(*exported(spark, data_dir), (as_date(start), as_date(end)), f"{folder}/files")
     return read_report_csv(spark, path)
 
 
@@ -124,25 +128,19 @@ def daily_report_file_backfill(
     """Catch up missed daily runs: one published file per day of the range.
 
     Days are independent, so the whole range is counted in one plan and split
-    into files by day; empty days still get a header-only file.
+    into files by day, which the tasks write where they are published; empty
+    days still get a header-only file.
     """
     first, last = as_date(start), as_date(end)
     folder = out_dir or job_dir(spark, "daily_report_file_backfill")
-    report = lesson_report(
-        sources.read_completions(spark, data_dir), sources.read_learners(spark, data_dir), first, last, ordered=False
-    )
-    rows = checkpointed(
-        report.withColumn(
-            "file_name",
-            F.concat(F.lit("lesson_completion_report_"), F.col("Date"), F.lit("_"), F.col("Date"), F.lit(".csv")),
-        )
-    )
+    report = lesson_report(*exported(spark, data_dir), first, last, ordered=False)
+    day = F.col("Date")
+    rows = checkpointed(report.withColumn("file_name", F.format_string("lesson_completion_report_%s_%s.csv", day, day)))
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    names = [report_file_name(d, d) for d in days]
-    paths = write_report_files(spark, rows, names, f"{folder}/files")
-    root = publish_root or f"{folder}/published"
-    for path in paths:
-        publish_file(spark, path, root, publish_key(path.rsplit("/", 1)[-1], None, prefix))
+    place = publish_key("", None, prefix)
+    published = rows.withColumn("file_name", F.concat(F.lit(place), "file_name"))
+    names = [f"{place}{report_file_name(d, d)}" for d in days]
+    write_report_files(spark, published, names, publish_root or f"{folder}/published")
     return rows.select("file_name", "Name", "number_of_lessons_completed", "Date")
 
 
@@ -264,24 +262,10 @@ FROM w LEFT JOIN r USING (request_id)
 """
 
 
-def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every daily report file in ``folder`` with its file name and the day it covers.
+def reconcile_files_with_table(spark: SparkSession, published: str, days: list[dt.date], table: DataFrame) -> DataFrame:
+    """(name, day) rows where the files published under a folder and the report table disagree.
 
-    The day comes from the file name, so a header-only file still names its day.
-    """
-    from lessonlens.sinks.csv import CSV_READ_OPTIONS, FILE_SCHEMA
-
-    raw = spark.read.schema(FILE_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{folder.rstrip('/')}/*.csv")
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col(schemas.REPORT_FILE_HEADER[0]).alias("Name"),
-        F.col(schemas.REPORT_FILE_HEADER[1]).alias("number_of_lessons_completed"),
-        F.col(schemas.REPORT_FILE_HEADER[2]).alias("Date"),
-    )
-
-
-def reconcile_files_with_table(spark: SparkSession, files_folder: str, days: list[dt.date], table: DataFrame) -> DataFrame:
-    """(name, day) rows where published daily files and the report table disagree.
+    A day counts as last published, whatever the window of its file.
 
     ``status`` is ``missing_in_file``, ``missing_in_table`` or ``count_differs``.
     A CSV file cannot tell a null name from an empty one, so both sides fold
@@ -290,7 +274,7 @@ def reconcile_files_with_table(spark: SparkSession, files_folder: str, days: lis
     wanted = [d.isoformat() for d in days]
     folded = F.coalesce(F.col("Name"), F.lit(""))
     in_files = (
-        read_report_files(spark, files_folder)
+        last_published(spark, published)
         .where(F.col("Date").isin(wanted))
         .groupBy(folded.alias("name_key"), "Date")
         .agg(F.sum("number_of_lessons_completed").alias("file_count"))
@@ -321,25 +305,32 @@ def reconcile_files_with_table(spark: SparkSession, files_folder: str, days: lis
 
 
 def report_file_reconciliation(
-    spark: SparkSession, data_dir: str, start: str = "2026-06-01", end: str = "2026-06-30", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2026-06-01",
+    end: str = "2026-06-30",
+    out_dir: str | None = None,
+    publish_root: str | None = None,
 ) -> DataFrame:
-    """Daily files published from the exported directory, checked against a table refreshed with the change log.
+    """Published daily files checked against a report table refreshed with the change log.
 
-    The files of ``[start, end]`` are written from the export; the report
-    table's same days are then refreshed with the current directory. The
-    result lists the rows whose files are stale and need publishing again.
+    The files are those under ``publish_root``. Without one, the days are first
+    published from the exported directory. The result lists the rows whose
+    files are stale and need publishing again.
     """
     from lessonlens.operators import directory
     from lessonlens.plans.tables import refresh_report_days, span_days
     from lessonlens.sinks.tables import read_table
 
     folder = out_dir or job_dir(spark, "report_file_reconciliation")
-    daily_report_file_backfill(spark, data_dir, start, end, out_dir=folder)
-    learners = sources.read_learners(spark, data_dir)
+    if publish_root is None:
+        publish_root = f"{folder}/published"
+        daily_report_file_backfill(spark, data_dir, start, end, publish_root=publish_root)
+    completions, learners = exported(spark, data_dir)
     current = directory.current_directory(learners, sources.read_changes(spark, data_dir))
-    refresh_report_days(spark, sources.read_completions(spark, data_dir), current, f"{folder}/report", start, end)
+    refresh_report_days(spark, completions, current, f"{folder}/report", start, end)
     table = read_table(spark, f"{folder}/report", schemas.REPORT)
-    return reconcile_files_with_table(spark, f"{folder}/files", span_days(start, end), table)
+    return reconcile_files_with_table(spark, publish_root, span_days(start, end), table)
 
 
 def _reconciliation_sql() -> str:
