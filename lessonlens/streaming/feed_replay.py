@@ -23,6 +23,9 @@ previous batch's watermark and silently, so the rule is applied here, in
   end of the row's arrival day ("live directory" counts);
 * commits its progress rows (largest event time per arrival day) last.
 
+Every ``snapshot_every`` batches, the tables are folded into snapshots, so that
+later batches and readers open few files however long the stream has run.
+
 A day's watermark uses only strictly earlier arrival days, so a day split
 across micro-batches keeps one watermark. The committed per-day maxima (one
 entry per arrival day) are kept in memory between batches and read back from
@@ -92,7 +95,9 @@ class FeedReplay:
         learners: DataFrame | None,
         delay_days: int = 2,
         changes: DataFrame | None = None,
+        snapshot_every: int = 50,
     ):
+        self.snapshot_every = snapshot_every
         self.state_dir = state_dir.rstrip("/")
         self.learners = learners
         self.delay = dt.timedelta(days=delay_days)
@@ -153,9 +158,31 @@ class FeedReplay:
             if top is not None and (days.get(day) is None or top > days[day]):
                 days[day] = top
         self._days_cache = (batch_id + 1, days)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshot(spark, batch_id)
         new.unpersist()
         rows.unpersist()
 
+    def snapshot(self, spark: SparkSession, through: int) -> None:
+        """Fold the state of all batches up to a committed one; progress comes last, as in a batch."""
+
+        def newest(*key: str, value: str):
+            return lambda rows: rows.groupBy(*key).agg(F.max_by(value, logs.BATCH).alias(value))
+
+        def added_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("user_name", "completion_date").agg(F.sum("lessons").alias("lessons"))
+
+        day = "completion_date"
+        for name, schema, fold, order in [
+            ("late", LATE, None, day),
+            ("kept", KEPT, None, day),
+            ("counts", COUNTS, newest("user_name", day, value="lessons"), day),
+            ("learners", LEARNERS_PER_DAY, newest(day, value="learners"), day),
+            ("live_counts", COUNTS, added_up, day),
+            ("progress", PROGRESS, None, None),
+        ]:
+            logs.write_snapshot(spark, self.path(name), schema, through, fold, order)
+
     def _upsert_counts(self, spark, batch_id, named: DataFrame, mark) -> None:
         added = named.groupBy("user_name", "completion_date").agg(F.count(F.lit(1)).alias("added"))
         before = logs.read_log(spark, self.path("counts"), COUNTS, before=batch_id)
@@ -284,13 +311,14 @@ def replay_feed(
     learners: DataFrame | None = None,
     delay_days: int = 2,
     changes: DataFrame | None = None,
+    snapshot_every: int = 50,
 ) -> FeedReplay:
     """Run the streaming report over everything that has landed, then stop.
 
     Restarting with the same ``checkpoint_dir`` and ``state_dir`` continues
     after the last committed batch.
     """
-    processor = FeedReplay(state_dir, learners, delay_days, changes)
+    processor = FeedReplay(state_dir, learners, delay_days, changes, snapshot_every)
     run_to_end(feed_stream.writeStream.foreachBatch(processor), checkpoint_dir)
     return processor
 

@@ -117,6 +117,27 @@ def test_restart_continues_without_double_counting(spark, scratch):
     assert sorted(map(tuple, resumed.late_rows(spark).collect())) == sorted(map(tuple, once.late_rows(spark).collect()))
 
 
+def test_snapshots_keep_the_state_over_restarts(spark, scratch):
+    files = seed_feed()
+    learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
+    changes = spark.createDataFrame([], schemas.LEARNER_CHANGES)
+    results = []
+    for every in (1, 2, 50):
+        root = f"{scratch}/{every}"
+        for i in range(len(files)):  # a restart after each landed day
+            land(f"{root}/landing", files[i : i + 1], schemas.FEED, first_index=i)
+            stream = landing_stream(spark, f"{root}/landing", schemas.FEED, 1)
+            processor = feed_replay.replay_feed(stream, f"{root}/state", f"{root}/ck", learners, 2, changes, snapshot_every=every)
+        # The last batch runs again, as after a crash before the stream noted it.
+        last = spark.createDataFrame(files[-1], schemas.FEED)
+        feed_replay.FeedReplay(f"{root}/state", learners, 2, changes, every)(last, len(files) - 1)
+        tables = processor.daily_counts, processor.late_rows, processor.kept_rows, processor.learners_per_day, processor.live_counts
+        results.append([sorted(map(repr, t(spark).collect())) for t in tables])
+    assert results[0] == results[1] == results[2] and all(results[0])
+    folders = {f.rsplit("/", 2)[-2] for f in feed_replay.logs.read_log(spark, f"{scratch}/1/state/kept", feed_replay.KEPT).inputFiles()}
+    assert folders == {f"batch_id={len(files) - 1}"}  # one snapshot is read in place of all batches
+
+
 def test_live_directory_counts(spark, scratch):
     land(f"{scratch}/landing", seed_feed(), schemas.FEED)
     learners = spark.createDataFrame(SEED_LEARNERS, schemas.LEARNERS)
