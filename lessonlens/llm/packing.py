@@ -26,6 +26,7 @@ from lessonlens.llm.words import WordTable
 
 WINDOW = 4096
 SLICE = 1_000  # texts whose ids are held at a time
+MARK = "\x01"
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -44,21 +45,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.stems = WordTable(self.tokenize, b"".join)
         self.table = WordTable(self.learn, b"".join, spaced_words)
 
     def learn(self, words: list) -> Iterator[bytes]:
         """Ids of words by their stems and the punctuation after them.
 
-        The tokenizer parts letters from signs and lower-cases, so ``The,``
-        and ``the`` share the ids of ``the``.
+        The tokenizer lower-cases and then parts letters from signs, so ``The,``
+        and ``the`` share the ids of ``the``. Some letters become a letter and a
+        sign in lower case; words that end in one are kept whole.
         """
         parts = []
         for w in words:
             text = w[0] if isinstance(w, tuple) else w
             stem = text.rstrip(punctuation)
-            if stem.isalpha():
-                parts.append((stem.lower() if stem.isascii() else stem, text[len(stem) :]))
+            low = stem.lower()
+            if low.isalpha():
+                parts.append((low if stem.isascii() else stem, text[len(stem) :]))
             else:
                 parts.append((text, ""))
         self.stems.add({x for pair in parts for x in pair})
@@ -66,15 +70,17 @@ class WordEncoder:
         return (ids[stem] + ids[signs] for stem, signs in parts)
 
     def tokenize(self, texts: list[str]) -> Iterator[bytes]:
-        """Tokenize many texts in one call and part the ids by where each text starts."""
+        """Tokenize many words in one call, parted by a sign of one token that none of them holds."""
         for k in range(0, len(texts), 5000):
             block = texts[k : k + 5000]
-            found = self.tokenizer.encode(" ".join(block), add_special_tokens=False)
-            packed = np.array(found.ids, "<u4").tobytes()
-            starts = np.array([a for a, _ in found.offsets], np.int64)
-            ends = np.cumsum([len(t) + 1 for t in block])
-            cuts = (4 * np.searchsorted(starts, ends)).tolist()
-            yield from (packed[a:b] for a, b in zip([0, *cuts], cuts, strict=False))
+            joined = f" {MARK} ".join(block)
+            if len(self.mark) != 1 or joined.count(MARK) >= len(block):
+                for text in block:
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                continue
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            packed, marks = ids.tobytes(), 4 * np.flatnonzero(ids == self.mark[0])
+            yield from (packed[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(packed)], strict=True))
 
 
 @lru_cache(maxsize=2)

@@ -23,23 +23,32 @@ def sections(text: str, length: int = SECTION) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def cost(words: list, values: list) -> int:
+    """About how many bytes entries of a word table take."""
+    ids = sum(map(len, values)) if values and isinstance(values[0], bytes) else 0
+    return 200 * len(words) + 2 * sum(map(len, words)) + ids
+
+
 class WordTable:
-    """What ``learn`` gives for each distinct word, kept for at most ``limit`` words.
+    """What ``learn`` gives for each distinct word, kept until it takes about ``limit`` bytes.
 
     A word that opens a text is looked up as ``(word,)``, since the others have
     a space before them. ``split`` cuts a section of text into words.
     """
 
     def __init__(
-        self, learn: Callable[[list], Iterable], join: Callable, split: Callable = BOUNDARY.split, limit: int = 200_000
+        self, learn: Callable[[list], Iterable], join: Callable, split: Callable = BOUNDARY.split, limit: int = 80_000_000
     ):
-        self.learn, self.join, self.split, self.limit, self.known = learn, join, split, limit, {}
+        self.learn, self.join, self.split, self.limit, self.known, self.size = learn, join, split, limit, {}, 0
 
     def add(self, words: set) -> None:
         new = list(words.difference(self.known))
-        if len(self.known) + len(new) > self.limit:
+        if self.size > self.limit:
             self.known = {w: self.known[w] for w in words.intersection(self.known)}
-        self.known.update(zip(new, self.learn(new), strict=True))
+            self.size = cost(list(self.known), list(self.known.values()))
+        values = list(self.learn(new))
+        self.size += cost(new, values)
+        self.known.update(zip(new, values, strict=True))
 
     def fold(self, texts: Iterable[str | None]) -> list:
         """The joined values of each text's words (null counts as empty)."""
