@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lessonlens.session import job_dir
+from lessonlens.sinks import hadoop_fs
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,17 +16,43 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+MADE: list[str] = []  # folders of the tables that this process stored and still has
+
+
+def stored(df: DataFrame, name: str, replaces: DataFrame | None = None) -> DataFrame:
     """``df`` written once as a compressed table in the shared folder, and read back.
 
     The table outlives lost executors, and later steps may read it several
-    times without computing it again.
+    times without computing it again. ``replaces`` names a stored table that
+    nothing needs once this one is written.
     """
     path = job_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    MADE.append(path)
+    if replaces is not None:
+        discard(replaces)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete a table that :func:`stored` returned; other tables stay."""
+    files = table.inputFiles()
+    remove(table.sparkSession, [path for path in MADE if files and same_folder(files[0], path)])
+
+
+def same_folder(file: str, folder: str) -> bool:
+    """Whether a file lies in a folder, however many slashes follow their schemes."""
+    plain = [re.sub("^([a-z0-9]+:)/+", r"\1/", x if ":" in x else f"file:{x}") for x in (file, folder)]
+    return plain[0].startswith(f"{plain[1]}/")
+
+
+def remove(spark: SparkSession, folders: list[str]) -> None:
+    """Delete tables by the folders that :data:`MADE` lists."""
+    for folder in folders:
+        hadoop_fs.remove_own_folder(spark, folder)
+        MADE.remove(folder)
+
+
 def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
     """Content of a tokenizer file in ``folder`` (default: the TOKENIZER_DIR variable).
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlens.llm.common import read_corpus, stored
+from lessonlens.llm.common import discard, read_corpus, stored
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -111,13 +111,15 @@ def centres(vectors: DataFrame, names: list[str]) -> DataFrame:
     found = stored(medians.withColumns(start), "group-centres")
     for _ in range(STEPS):
         placed = vectors.join(found, "group").select("group", *names, distance(names).alias("d"))
-        edge = placed.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
+        # Stored first, so that Spark knows how few groups there are and doesn't gather a large one.
+        edge = stored(placed.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("edge")), "group-edges")
         core = placed.join(edge, "group").where("d <= edge")
         moments = core.groupBy("group").agg(
             *(F.avg(n).alias(f"mean_{n}") for n in names),
             *(F.covar_pop(b, a).alias(f"cov_{b}_{a}") for i, a in enumerate(names) for b in names[: i + 1]),
         )
-        found = stored(with_factor(moments, names), "group-centres")
+        found = stored(with_factor(moments, names), "group-centres", replaces=found)
+        discard(edge)
     return found
 
 

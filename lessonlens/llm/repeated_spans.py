@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lessonlens.llm.common import read_corpus, stored
+from lessonlens.llm.common import discard, read_corpus, stored
 from lessonlens.llm.shingles import BASE, INVERSE, LETTER, mixed, powers, word_hashes
 from lessonlens.llm.suffix_sort import repeated
 
@@ -149,8 +149,10 @@ def counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Repeated starts of each text (doc_id, print, text) as a list of runs (low, high)."""
     blocks = stored(text_blocks(texts, length), "text-blocks")
-    shared = blocks.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    blocks = stored(blocks.join(shared, "core", "left_semi"), "shared-blocks")
+    # Stored first, so that Spark may split the blocks of a very frequent part in the join.
+    shared = stored(blocks.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "shared-parts")
+    blocks = stored(blocks.join(shared, "core", "left_semi"), "shared-blocks", replaces=blocks)
+    discard(shared)
     one = F.min(F.struct("doc_id", "print", "first", "n")).alias("at")
     different = blocks.groupBy("core", "whole").agg(F.count("*").alias("copies"), one)
     pieces = stored(block_bytes(texts, different, length), "block-bytes")
@@ -158,7 +160,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     runs = sorted_repeats(pieces.join(crowded, "core", "left_anti"), length).union(
         counted_repeats(pieces.join(crowded, "core", "left_semi"), length)
     )
-    spans = blocks.join(stored(runs, "repeated-starts"), ["core", "whole"]).select(
+    spans = blocks.join(stored(runs, "repeated-starts", replaces=pieces), ["core", "whole"]).select(
         "doc_id", "print", F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high")).alias("run")
     )
     return spans.groupBy("doc_id", "print").agg(F.collect_set("run").alias("runs"))
@@ -245,6 +247,10 @@ def without_passages(docs: DataFrame, words: int = 51) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that occur elsewhere."""
+    """What is left of every document without strings of 400 bytes that occur elsewhere.
+
+    ``text`` holds the bytes kept; characters that a cut went through are replaced there.
+    """
     found = without_repeats(read_corpus(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
