@@ -1,19 +1,31 @@
 """Link tool calls in conversations with their results, and write them as canonical JSON.
 
 Calls and results meet in a join on conversation and identifier. A call may
-need the result of another; its step is the number of calls it has to wait for
-in a row, found by doubling the reach of every link, so sorting by step and
-turn gives an order in which each call follows what it needs. Arguments are
-checked against the schema of their tool. All of it is DataFrame functions.
+need the results of others; its step is the longest row of calls it has to wait
+for, so sorting by step and turn gives an order in which each call follows all
+it needs. Arguments are parsed with their types and checked against the schema
+of their tool. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.llm.common import stored
 
+# How parsed JSON values name the types that a schema asks for.
+KINDS = {
+    "integer": r"^(BIGINT|DECIMAL\(\d+,0\))$",
+    "number": r"^(BIGINT|DECIMAL|DOUBLE)",
+    "boolean": "^BOOLEAN$",
+    "string": "^STRING$",
+    "object": "^OBJECT",
+    "array": "^ARRAY",
+}
+
 
 def quoted(text: Column) -> Column:
     """A JSON string literal."""
@@ -22,87 +34,101 @@ def quoted(text: Column) -> Column:
 
 
 def fits(value: Column, kind: Column) -> Column:
-    """Whether the text of a JSON value is of a schema type; every value is a string."""
-    return F.coalesce(
-        F.when(kind == "integer", value.rlike(r"^-?(0|[1-9]\d*)$"))
-        .when(kind == "number", value.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?$"))
-        .when(kind == "boolean", value.isin("true", "false"))
-        .otherwise(kind.isNotNull() & value.isNotNull()),
-        F.lit(False),
-    )
+    """Whether a parsed JSON value is of a schema type; types not listed take every value but null."""
+    found = F.schema_of_variant(value)
+    known = [F.when(kind == name, found.rlike(pattern)) for name, pattern in KINDS.items()]
+    return F.coalesce(*known, found != "VOID", F.lit(False))
 
 
-def steps(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, step) of calls (conv_id, call_id, needs); step is null where calls wait for each other."""
-    known = calls.select("conv_id", F.col("call_id").alias("needs")).distinct()
-    linked = calls.join(known.withColumn("known", F.lit(True)), ["conv_id", "needs"], "left")
-    reach = linked.groupBy("conv_id", "call_id").agg(F.max(F.when(F.col("known"), F.col("needs"))).alias("needs"))
-    reach = stored(reach.withColumn("step", F.when(F.col("needs").isNull(), 0).otherwise(1).cast("long")), "call-steps")
-    left = reach.where("needs IS NOT NULL").count()
-    while left:
-        ahead = reach.select("conv_id", F.col("call_id").alias("needs"), F.col("needs").alias("next"), F.col("step").alias("more"))
-        reach = reach.join(ahead, ["conv_id", "needs"], "left").select(
-            "conv_id", "call_id", F.col("next").alias("needs"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")
-        )
-        reach = stored(reach, "call-steps")
-        before, left = left, reach.where("needs IS NOT NULL").count()
-        if left == before:
-            break
-    return reach.select("conv_id", "call_id", F.when(F.col("needs").isNull(), F.col("step")).alias("step"))
+def steps(links: DataFrame) -> DataFrame:
+    """(conv_id, call_id, step) of calls that need others; links: conv_id, call_id, needs, all of them known calls.
+
+    Each round keeps the links to calls that wait themselves, so a call's step is
+    the number of rounds it stays. Calls in a circle, or waiting for one, have no step.
+    """
+    waiting, size, rounds = stored(links.distinct(), "call-links"), -1, []
+    while (left := waiting.count()) not in (0, size):
+        calls = waiting.select("conv_id", "call_id").distinct()
+        rounds.append(calls.withColumn("step", F.lit(len(rounds) + 1).cast("long")))
+        size, blocked = left, calls.withColumnRenamed("call_id", "needs")
+        waiting = stored(waiting.join(blocked, ["conv_id", "needs"], "left_semi").select("conv_id", "call_id", "needs"), "call-links")
+    if not rounds:
+        return waiting.select("conv_id", "call_id", F.lit(0).cast("long").alias("step"))
+    circles = waiting.select("conv_id", "call_id").distinct().withColumn("circle", F.lit(True))
+    last = reduce(DataFrame.unionByName, rounds).groupBy("conv_id", "call_id").agg(F.max("step").alias("step"))
+    return last.join(circles, ["conv_id", "call_id"], "left").select(
+        "conv_id", "call_id", F.when(F.col("circle").isNull(), F.col("step")).alias("step")
+    )
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row for each call, with its result and the call as canonical JSON.
 
     calls: conv_id, turn, call_id, name, arguments (a JSON object), needs (a
-    call_id or null). results: conv_id, turn, call_id, text. schemas: name,
-    parameter, type, required. ``problems`` lists missing, unknown and
-    ill-typed parameters, arguments that are no object, unknown tools and calls
-    in a circle; ``message`` has its keys in order and null for a missing
+    call_id, a list of them, or null). results: conv_id, turn, call_id, text.
+    schemas: name, parameter, type, required. ``problems`` lists missing, unknown
+    and ill-typed parameters, arguments that are no object or repeat a key,
+    unknown tools, needed calls that don't exist, and calls in a circle.
+    ``message`` has its keys in order at every level, and null for a missing
     result. Full repeats of a call count once, the earliest of several results
-    holds, and calls without conversation or identifier are left out.
+    holds, and calls without conversation or identifier are left out. Other
+    columns are ignored.
     """
-    calls = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").distinct()
+    many = calls.schema["needs"].dataType.typeName() == "array"
+    needs = F.coalesce("needs", F.array().cast("array<string>")) if many else F.array_compact(F.array("needs"))
+    calls = (
+        calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL")
+        .select("conv_id", "turn", "call_id", "name", "arguments", F.array_sort(F.array_distinct(needs)).alias("needs"))
+        .distinct()
+    )
+    wanted = calls.select("conv_id", "call_id", F.explode("needs").alias("needs"))
+    known = calls.select("conv_id", F.col("call_id").alias("needs")).distinct()
+    absent = wanted.join(known, ["conv_id", "needs"], "left_anti").groupBy("conv_id", "call_id")
+    absent = absent.agg(F.array_sort(F.collect_set("needs")).alias("absent"))
+    order = steps(wanted.join(known, ["conv_id", "needs"], "left_semi").select("conv_id", "call_id", "needs"))
     answers = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "text"))["text"].alias("result"))
-    tools = schemas.groupBy("name").agg(
-        F.map_from_entries(F.collect_list(F.struct("parameter", "type"))).alias("types"),
-        F.collect_list(F.when(F.col("required"), F.col("parameter"))).alias("required"),
+    parameters = schemas.groupBy("name", "parameter").agg(F.max("type").alias("type"), F.max("required").alias("required"))
+    tools = parameters.groupBy("name").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("parameter").isNotNull(), F.struct("parameter", "type")))).alias("types"),
+        F.array_sort(F.collect_list(F.when(F.col("required"), F.col("parameter")))).alias("required"),
     )
     joined = (
-        calls.withColumn("given", F.from_json("arguments", "map<string,string>"))
+        calls.withColumn("parsed", F.try_parse_json("arguments"))
+        .withColumn("given", F.try_variant_get("parsed", "$", "map<string,variant>"))
         .join(answers, ["conv_id", "call_id"], "left")
-        .join(steps(calls), ["conv_id", "call_id"], "left")
+        .join(order.withColumn("ordered", F.lit(True)), ["conv_id", "call_id"], "left")
+        .join(absent, ["conv_id", "call_id"], "left")
         .join(tools, "name", "left")
+        .withColumn("step", F.when(F.col("ordered"), F.col("step")).otherwise(0))
     )
-    given = F.coalesce("given", F.from_json(F.lit("{}"), "map<string,string>"))
-    kind = lambda p: F.try_element_at("types", p)
-    named = lambda what: lambda p: F.concat(F.lit(f"{what} "), p)
+    none = F.array().cast("array<string>")
+    keys = F.array_sort(F.coalesce(F.map_keys("given"), none))
+
+    def kind(parameter: Column) -> Column:
+        return F.try_element_at("types", parameter)
+
+    def listed(what: str, names: Column) -> Column:
+        return F.coalesce(F.transform(names, lambda x: F.concat(F.lit(f"{what} "), x)), none)
+
+    def noted(what: str, wrong: Column) -> Column:
+        return F.when(wrong, F.array(F.lit(what))).otherwise(none)
+
     problems = F.concat(
-        F.when(F.col("types").isNull(), F.array(F.lit("unknown tool"))).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("given").isNull(), F.array(F.lit("no object"))).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("step").isNull(), F.array(F.lit("circle"))).otherwise(F.array().cast("array<string>")),
-        F.coalesce(
-            F.concat(
-                F.transform(F.filter("required", lambda p: ~F.map_contains_key(given, p)), named("missing")),
-                F.transform(F.filter(F.map_keys(given), lambda p: kind(p).isNull()), named("unknown")),
-                F.transform(
-                    F.filter(F.map_keys(given), lambda p: kind(p).isNotNull() & ~fits(F.try_element_at(given, p), kind(p))),
-                    named("ill-typed"),
-                ),
-            ),
-            F.array().cast("array<string>"),
-        ),
+        noted("unknown tool", F.col("types").isNull()),
+        noted("no object", F.col("given").isNull()),
+        noted("circle", F.col("step").isNull()),
+        listed("needs absent", F.col("absent")),
+        listed("missing", F.array_except("required", keys)),
+        listed("unknown", F.when(F.col("types").isNotNull(), F.filter(keys, lambda p: kind(p).isNull()))),
+        listed("ill-typed", F.filter(keys, lambda p: kind(p).isNotNull() & ~fits(F.try_element_at("given", p), kind(p)))),
     )
 
-    def value(entry: Column) -> Column:
-        plain = F.coalesce(kind(entry["key"]) != "string", F.lit(False)) & fits(entry["value"], kind(entry["key"]))
-        text = F.when(plain, entry["value"]).otherwise(quoted(entry["value"]))
-        return F.concat(quoted(entry["key"]), F.lit(":"), F.coalesce(text, F.lit("null")))
+    def or_null(column: str) -> Column:
+        return F.when(F.col(column).isNull(), "null").otherwise(quoted(F.col(column)))
 
-    arguments = F.array_join(F.transform(F.array_sort(F.map_entries(given)), value), ",")
-    or_null = lambda c: F.when(F.col(c).isNull(), "null").otherwise(quoted(F.col(c)))
+    arguments = F.when(F.col("given").isNull(), "{}").otherwise(F.to_json("parsed"))
     message = F.concat(
-        F.lit('{"arguments":{'), arguments, F.lit('},"id":'), quoted(F.col("call_id")), F.lit(',"name":'), or_null("name"),
+        F.lit('{"arguments":'), arguments, F.lit(',"id":'), quoted(F.col("call_id").cast("string")), F.lit(',"name":'), or_null("name"),
         F.lit(',"result":'), or_null("result"), F.lit("}"),
     )
     return joined.select("conv_id", "step", "turn", "call_id", (F.size(problems) == 0).alias("valid"), problems.alias("problems"), message.alias("message"))

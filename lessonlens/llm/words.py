@@ -37,7 +37,7 @@ class WordTable:
     """
 
     def __init__(
-        self, learn: Callable[[list], Iterable], join: Callable, split: Callable = BOUNDARY.split, limit: int = 80_000_000
+        self, learn: Callable[[list], Iterable], join: Callable, split: Callable = BOUNDARY.split, limit: int = 40_000_000
     ):
         self.learn, self.join, self.split, self.limit, self.known, self.size = learn, join, split, limit, {}, 0
 
