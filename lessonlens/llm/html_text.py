@@ -28,7 +28,8 @@ PAGES = 5  # of a layout, below which it has no template of its own
 UPPER = 3  # nested containers that tell layouts apart
 CONTAINER = re.compile(r"<(/?)(article|aside|body|div|footer|form|header|main|nav|section|table)\b([^>]*)", re.I)
 CLASS = re.compile(r"\bclass\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-DEEPEST = 150  # nested elements that are aligned
+DEEPEST = 150  # nested elements that are aligned, unless they are the same on both pages
+STRETCH = 64  # neighbouring elements that are aligned together
 # Quotes count only at the start of an attribute's value.
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -47,12 +48,15 @@ CHROME_WORDS = set(
 
 
 class Node:
-    """An element: its tag, its text and elements in order, and whether it is marked as no content."""
+    """An element: its tag, its text and elements in order, and whether it is marked as no content.
 
-    __slots__ = ("tag", "parts", "chrome", "number")
+    ``mark`` is a hash of all that it holds, the same for equal elements.
+    """
+
+    __slots__ = ("tag", "parts", "chrome", "number", "mark")
 
     def __init__(self, tag: str, chrome: bool, number: int):
-        self.tag, self.parts, self.chrome, self.number = tag, [], chrome, number
+        self.tag, self.parts, self.chrome, self.number, self.mark = tag, [], chrome, number, 0
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
@@ -71,13 +75,15 @@ def is_chrome(tag: str, attributes: str, inside_article: bool) -> bool:
 def parse(page: str) -> Node:
     """The element tree of a page; missing and stray end tags are tolerated."""
     root = Node("#page", False, 0)
-    stack, at, count = [root], 0, 1
+    stack, nodes, at = [root], [root], 0
     while True:
         m = TOKEN.search(page, at)
         text = page[at : m.start()] if m else page[at:]
         if text:
             stack[-1].parts.append(unescape(text))
         if not m:
+            for node in reversed(nodes):  # what an element holds comes after it
+                node.mark = hash((node.tag, *(p.mark if isinstance(p, Node) else " ".join(p.split()) for p in node.parts)))
             return root
         at = m.end()
         if not m[2]:
@@ -97,8 +103,8 @@ def parse(page: str) -> Node:
                     del stack[k:]
                 if k < len(stack) and stack[k].tag in BLOCK:
                     break
-        node = Node(tag, is_chrome(tag, m[3], any(s.tag in ("article", "main") for s in stack)), count)
-        count += 1
+        node = Node(tag, is_chrome(tag, m[3], any(s.tag in ("article", "main") for s in stack)), len(nodes))
+        nodes.append(node)
         stack[-1].parts.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
@@ -107,26 +113,56 @@ def parse(page: str) -> Node:
             stack.append(node)
 
 
-def match(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most node pairs of equal tags that keep order and nesting."""
+def twins(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """All node pairs of two equal elements."""
+    found = [(a, b)]
+    for x, y in found:  # grows while it is read
+        found.extend(zip(x.children(), y.children(), strict=True))
+    return found
+
+
+def match(a: Node, b: Node, depth: int = 0) -> list[tuple[Node, Node]]:
+    """Simple tree matching: the most node pairs of equal tags that keep order and nesting.
+
+    Equal elements at both ends are paired at once. What is left between them is
+    aligned in full, or in stretches if both pages have many elements there, so
+    the work grows with the length of a page and not with its square.
+    """
     if a.tag != b.tag or depth > DEEPEST:
-        return 0, []
-    left, right = a.children(), b.children()
-    if not left or not right:
-        return 1, [(a, b)]
-    pairs: dict[tuple[int, int], list] = {}
+        return []
+    left, right, found = a.children(), b.children(), [(a, b)]
+    first, most = 0, min(len(left), len(right))
+    while first < most and left[first].mark == right[first].mark:
+        found += twins(left[first], right[first])
+        first += 1
+    last = 0
+    while last < most - first and left[-1 - last].mark == right[-1 - last].mark:
+        last += 1
+        found += twins(left[-last], right[-last])
+    left, right = left[first : len(left) - last], right[first : len(right) - last]
+    count = max(1, (most - first - last) // STRETCH)
+    for k in range(count):
+        x, y = (side[len(side) * k // count : len(side) * (k + 1) // count] for side in (left, right))
+        found += align(x, y, depth)
+    return found
+
+
+def align(left: list[Node], right: list[Node], depth: int) -> list[tuple[Node, Node]]:
+    """The most node pairs of two lists of neighbours, and of all that these hold."""
+    nested: dict[tuple[int, int], list] = {}
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    inside = [bool(y.children()) for y in right]
     for i, x in enumerate(left):
-        row, above = best[i + 1], best[i]
+        row, above, deep = best[i + 1], best[i], bool(x.children())
         for j, y in enumerate(right):
             size = 0
             if x.tag == y.tag:
-                if x.children() and y.children():
-                    size, pairs[i, j] = match(x, y, depth + 1)
-                else:
-                    size, pairs[i, j] = 1, [(x, y)]
+                size = 1
+                if deep and inside[j]:
+                    nested[i, j] = match(x, y, depth + 1)
+                    size = len(nested[i, j])
             row[j + 1] = max(above[j + 1], row[j], above[j] + size)
-    found, i, j = [(a, b)], len(left), len(right)
+    found, i, j = [], len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -134,8 +170,8 @@ def match(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Node]
             j -= 1
         else:
             i, j = i - 1, j - 1
-            found += pairs[i, j]
-    return best[-1][-1] + 1, found
+            found += nested.get((i, j)) or [(left[i], right[j])]
+    return found
 
 
 @lru_cache(maxsize=64)
@@ -145,8 +181,7 @@ def reference_tree(page: str) -> Node:
 
 def template_slots(page: Node, reference: str) -> list[tuple[int, Node]]:
     """Nodes of the page with the same text as their partners in the reference, by the partner's number."""
-    _, pairs = match(page, reference_tree(reference))
-    return [(b.number, a) for a, b in pairs if (text := a.own_text()) and text == b.own_text()]
+    return [(b.number, a) for a, b in match(page, reference_tree(reference)) if (text := a.own_text()) and text == b.own_text()]
 
 
 def main_text(page: Node, template: set[int]) -> str:

@@ -54,6 +54,17 @@ def test_each_layout_of_a_host_has_a_template(spark):
     assert {r.page_id: r.text for r in found} == {-1: "", **{i: f"text {i}" for i in range(21)}}
 
 
+def test_pages_of_many_elements(spark):
+    """Thousands of neighbouring elements, different on every page, between constant ones."""
+    pages = []
+    for i in range(6):
+        body = "".join(f"<p>text {i} {k}</p><h2><b>head {i} {k}</b></h2>" for k in range(10_000 + i))
+        pages.append((i, "http://h/", f"<body><p>Same start</p>{body}<div><p>Same end</p></div></body>"))
+    found = html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    for r in found:
+        assert r.text.split("\n") == [f"{w} {r.page_id} {k}" for k in range(10_000 + r.page_id) for w in ("text", "head")]
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     data = np.random.default_rng(1).normal(size=(3000, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16)]
