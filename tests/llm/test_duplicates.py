@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from lessonlens.llm import near_duplicates, repeated_spans
+from lessonlens.llm.common import likely_in
 
 SCHEMA = "doc_id long, text string, n long, component string"
 
@@ -106,3 +107,13 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(none).count() == 0
     assert repeated_spans.without_repeats(none).count() == 0
+
+
+def test_rows_without_a_wanted_id_are_left_out_before_a_join(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("nullif(id, 5) AS key", "id")
+    marked = likely_in(rows, "key", spark.range(0, 20_000, 100).toDF("wanted"))
+    likely = {r.id for r in marked.where("likely").collect()}
+    assert set(range(0, 20_000, 100)) <= likely
+    assert len(likely) < 220
+    assert marked.count() == 40_000
+    assert not likely_in(rows, "key", spark.range(0)).where("likely").head(1)
