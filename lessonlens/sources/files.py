@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lessonlens import schemas
+from lessonlens.session import fit_shuffles
+from lessonlens.sinks import hadoop_fs
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,8 +22,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read one exported table by name with its declared schema."""
+    """Read one exported table by name with its declared schema.
+
+    The session's shuffles start with more partitions once a large table is read.
+    """
     schema = schemas.TABLE_SCHEMAS[name]
+    fit_shuffles(spark, hadoop_fs.size(spark, f"{data_dir.rstrip('/')}/{name}.{file_format}"))
     reader = spark.read.schema(schema)
     if file_format == "parquet":
         return reader.parquet(table_path(data_dir, name))

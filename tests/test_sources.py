@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from lessonlens import schemas
+from lessonlens.session import BYTES_PER_PARTITION, INITIAL_PARTITIONS, fit_shuffles
 from lessonlens.sources import files
 from tests.conftest import EDGE_LEARNERS
 
@@ -25,3 +26,13 @@ def test_parquet_export_reads_with_declared_schema(spark, scratch):
     got = files.read_learners(spark, scratch)
     assert got.schema == schemas.LEARNERS
     assert got.count() == len(EDGE_LEARNERS)
+
+
+def test_shuffles_start_with_more_partitions_for_a_larger_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    found = []
+    for table_bytes in (0, 8 * BYTES_PER_PARTITION, 90 * BYTES_PER_PARTITION, 20 * BYTES_PER_PARTITION):
+        fit_shuffles(session, table_bytes)
+        found.append(session.conf.get(INITIAL_PARTITIONS, None))
+    assert found == [None, None, "90", "90"]
