@@ -36,3 +36,11 @@ def test_shuffles_start_with_more_partitions_for_a_larger_table(spark):
         fit_shuffles(session, table_bytes)
         found.append(session.conf.get(INITIAL_PARTITIONS, None))
     assert found == [None, None, "90", "90"]
+
+
+def test_a_task_reads_a_limited_share_unless_the_session_says_otherwise(spark):
+    keys = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session = spark.newSession()
+    session.conf.set(keys[1], "256m")
+    fit_shuffles(session, 0)
+    assert [session.conf.get(k) for k in keys] == ["16m", "256m"]
