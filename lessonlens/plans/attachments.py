@@ -12,6 +12,7 @@ from lessonlens.session import checkpointed, job_dir
 from lessonlens.sinks.csv import CSV_WRITE_OPTIONS, csv_line, file_columns
 
 MAIL_LIMIT = 1_000_000  # bytes of one attachment
+CHUNK_BITS = 19  # at most 2 ** 19 neighbouring records are cut in one piece of work
 HEADER_BYTES = len(",".join(schemas.REPORT_FILE_HEADER)) + 1
 
 
@@ -25,7 +26,7 @@ def write_attachments(ordered_report: DataFrame, folder: str, limit: int = MAIL_
     """
     place = F.monotonically_increasing_id()
     lines = ordered_report.select("*", (F.octet_length(csv_line()) + 1).cast("long").alias("size"), place.alias("id"))
-    lines = checkpointed(lines.withColumn("chunk", F.shiftright("id", 33)))  # the task that sorted the record
+    lines = checkpointed(lines.withColumn("chunk", F.shiftright("id", CHUNK_BITS)))
     parts = checkpointed(with_file_numbers(lines, limit - HEADER_BYTES))
     writer = parts.repartition("part").sortWithinPartitions("part", "id").select("part", *file_columns()).write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_WRITE_OPTIONS).partitionBy("part").csv(folder)

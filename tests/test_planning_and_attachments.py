@@ -52,6 +52,21 @@ def test_attachments_have_the_stated_bytes_and_replace_earlier_ones(spark, scrat
     assert [tuple(r) for r in empty] == [(1, 0, os.path.getsize(only), None, None)]
 
 
+def test_a_task_with_many_records_is_cut_in_chunks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(attachments, "CHUNK_BITS", 4)
+    chunks, cut = [], attachments.with_file_numbers
+
+    def seen(records, room):
+        chunks.extend(r["count"] for r in records.groupBy("chunk").count().collect())
+        return cut(records, room)
+
+    monkeypatch.setattr(attachments, "with_file_numbers", seen)
+    report = spark.createDataFrame([(f"n{i:03}", 1, "2026-01-01") for i in range(100)], "Name string, number_of_lessons_completed long, Date string")
+    found = sorted(attachments.write_attachments(report.coalesce(1), f"{scratch}/files", 400).collect())
+    assert max(chunks) == 16 and sum(chunks) == 100
+    assert [r.part for r in found] == list(range(1, len(found) + 1)) and {r.records for r in found[:-1]} == {found[0].records}
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 def test_recommendations_equal_sql(spark, dataset):
     folder = data_dir(dataset)
