@@ -14,7 +14,9 @@ ends, and such maps compose in any grouping, as a prefix scan needs.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -32,6 +34,18 @@ CHUNK = 250_000  # characters
 STATES = 150_000  # states kept before the table is started anew
 
 
+@contextmanager
+def uncollected() -> Iterator[None]:
+    """Pause the search for reference cycles, for work that makes millions of small tuples and no cycles."""
+    paused = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if paused:
+            gc.enable()
+
+
 class Transducer:
     """Bytes in, changes of the token count out."""
 
@@ -54,7 +68,7 @@ class Transducer:
                 while part in made:
                     until, part = made[part][2], made[part][side]
                     parts.append((part, until))
-                edge[i] = parts
+                edge[i] = tuple(parts)
         self.fits: dict[int, bool] = {}
         self.reset()
 
@@ -80,13 +94,14 @@ class Transducer:
         suffix, behind = self.states[state >> 8]
         grown = suffix + bytes([byte])
         n = len(grown)
-        for length, before, count in behind:
-            token = self.ids.get(grown[n - length - 1 :])
+        tails = [grown[n - length - 1 :] for length, _, _ in behind]
+        for tail, (_, before, count) in zip(tails, behind, strict=True):
+            token = self.ids.get(tail)
             if token is not None and self.adjacent(before, token):
                 added = count + 1
                 break
-        still = tuple((k + 1, t, c - added) for k, t, c in behind if grown[n - k - 1 :] in self.open)
-        longest = max((k for k, _, _ in still), default=0)
+        still = [(k + 1, t, c - added) for tail, (k, t, c) in zip(tails, behind, strict=True) if tail in self.open]
+        longest = still[0][0] if still else 0  # the suffixes are ordered by length
         new = (grown[n - longest :], (*still, (0, token, 0)))
         number = self.numbers.setdefault(new, len(self.states))
         if number == len(self.states):
@@ -122,11 +137,11 @@ class Counter:
         self.table = WordTable(self.learn, sum)
 
     def learn(self, words: list) -> Iterator[int]:
-        count = self.transducer.count
-        for w in words:
-            text = w[0] if isinstance(w, tuple) else f" {w}"
-            whole = text[1:].isalpha() and text[0] == " "
-            yield count(text.encode()) if whole else sum([count(p.encode()) for p in PIECES.findall(text)])
+        texts = [w[0] if isinstance(w, tuple) else f" {w}" for w in words]
+        # A space and letters only are one piece; the pattern finds the others.
+        pieces = [(t,) if t[1:].isalpha() and t[0] == " " else PIECES.findall(t) for t in texts]
+        counts = {p: self.transducer.count(p.encode()) for p in {p for of in pieces for p in of}}
+        return (sum(map(counts.__getitem__, of)) for of in pieces)
 
     def chunk(self, text: str) -> Chunk:
         """The map of one chunk; its words between boundaries are counted here."""
@@ -162,6 +177,10 @@ class Counter:
         return sum(self.table.fold([maps[0].head, maps[0].tail])) + (maps[0].inner or 0)
 
     def count(self, texts: list[str | None]) -> list[int]:
+        with uncollected():
+            return self.count_all(texts)
+
+    def count_all(self, texts: list[str | None]) -> list[int]:
         parts = [self.special.split(t) if t and self.special.search(t) else [t or ""] for t in texts]
         short = iter(self.table.fold(s for of in parts for s in of if len(s) <= CHUNK))
         return [len(of) - 1 + sum([next(short) if len(s) <= CHUNK else self.count_long(s) for s in of]) for of in parts]

@@ -42,6 +42,15 @@ def test_transducer_counts_match_the_library(monkeypatch, chunk):
     assert counter.count([*ODD, None]) == [len(want.encode(t, add_special_tokens=False).ids) for t in ODD] + [0]
 
 
+def test_pieces_shared_by_words_are_counted_once(monkeypatch):
+    counter, seen = token_counts.Counter(tokenizer_bytes("byte_bpe_50k.json")), []
+    count = counter.transducer.count
+    monkeypatch.setattr(counter.transducer, "count", lambda piece: seen.append(piece) or count(piece))
+    text = "so day, day. day; night, night. night;"
+    assert counter.count([text]) == [len(library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids)]
+    assert sorted(seen) == sorted([b"so", b" day", b" night", b",", b".", b";"])
+
+
 def test_columns_of_ids_and_text(spark):
     content = tokenizer_bytes("byte_bpe_50k.json")
     docs = table(spark)
