@@ -85,6 +85,18 @@ def test_recommendations_pair_all_blocks_of_a_busy_learner(spark, monkeypatch):
     assert len(pairs) == 45 and {(r.lesson_a, r.lesson_b): r.likeness for r in pairs}[0, 9] == 1.0
 
 
+@pytest.mark.parametrize("start", [1, 5, 64])
+def test_recommendations_beyond_the_first_entries(spark, monkeypatch, start):
+    """Learner 1 knows the lessons most like lesson 0, so the open ones come late in its list."""
+    monkeypatch.setattr(recommendations, "START", start)
+    rows = [(1, n) for n in range(8)] + [(u, n) for u in (2, 3) for n in range(10)] + [(4, 9), (4, 0)]
+    frame = recommendations.recommend(spark.createDataFrame(rows, "user_id long, lesson_id long"), k=2)
+    found = sorted((r.rank, r.lesson_id, r.because_lesson_id, r.score) for r in frame.collect() if r.user_id == 1)
+    assert found == [(1, 9, 0, 3 / 4), (2, 8, 1, 2 / 3)]
+    # Functions with a lambda are interpreted for every element, which takes most of the time on long lists.
+    assert "lambda" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_risk_on_the_month_that_followed(spark):
     folder = data_dir("sf0.1")
     found = {r.user_id: r.stop_risk for r in inactivity.learner_inactivity_risk(spark, folder).collect()}
